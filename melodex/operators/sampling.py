@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from melodex.functions import keyed_uniform
-from melodex.plans.ordering import global_positions
+from melodex.plans.ordering import positions_within_groups
 
 
 def _u(seed, purpose: str, keys: Sequence[str]) -> Column:
@@ -77,13 +77,9 @@ def undersample(
 
 
 def _numbered_by_class(df: DataFrame, cls: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``_idx``, the 0-based position of each row within its class, and class sizes."""
-    ordered = global_positions(df, [F.col(cls), *[F.col(k) for k in keys]], out="_pos")
-    starts = ordered.groupBy(cls).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
-    )
-    return ordered.join(F.broadcast(starts), cls).select(
-        *df.columns, (F.col("_pos") - F.col("_start")).alias("_idx"), "_n"
+    """Add ``_idx``, the 0-based position of each row within its class, and ``_n``."""
+    return positions_within_groups(df, cls, [F.col(k) for k in keys], out="_idx").withColumnRenamed(
+        "group_size", "_n"
     )
 
 
@@ -150,3 +146,97 @@ def balance_classes(
 ) -> DataFrame:
     """Exactly n draws with replacement from every class present."""
     return draw_with_replacement(df, label, keys, n, seed, purpose).select(*df.columns)
+
+
+def user_holdout_attempts(
+    interactions: DataFrame,
+    user_fraction: float = 0.3,
+    row_fraction: float = 0.25,
+    band: tuple[float, float] = (0.2, 0.3),
+    attempts: int = 10,
+    seed=10,
+    user: str = "user_id",
+    item: str = "song_id",
+    count: str = "play_count",
+) -> DataFrame:
+    """Score every holdout attempt in one aggregate pass.
+
+    Attempt a makes a user eligible when u(seed:a:elig:user) < user_fraction and sends an
+    eligible user's row to test when u(seed:a:test:user:item:count) < row_fraction. One
+    row per attempt: test_rows, test_plays, share of the input's total plays, passed
+    (strictly inside ``band``) and kept (the first passing attempt, else the last).
+    """
+    plays = F.coalesce(F.col(count), F.lit(0)).cast("long")
+    aggs = [F.sum(plays).alias("_total")]
+    for a in range(attempts):
+        flag = _holdout_flag(a, user_fraction, row_fraction, seed, user, item, count)
+        aggs += [
+            F.count_if(flag).alias(f"_r{a}"),
+            F.coalesce(F.sum(F.when(flag, plays)), F.lit(0)).cast("long").alias(f"_p{a}"),
+        ]
+    wide = interactions.agg(*aggs)
+    per_attempt = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("attempt"),
+                F.col(f"_r{a}").alias("test_rows"),
+                F.col(f"_p{a}").alias("test_plays"),
+                F.try_divide(F.col(f"_p{a}").cast("double"), F.col("_total")).alias("share"),
+            )
+            for a in range(attempts)
+        ]
+    )
+    lo, hi = band
+    rows = wide.select(F.inline(per_attempt))
+    passed = F.coalesce((F.col("share") > lo) & (F.col("share") < hi), F.lit(False))
+    rows = rows.withColumn("passed", passed)
+    from pyspark.sql import Window
+
+    everything = Window.orderBy("attempt").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_pass = F.min(F.when(F.col("passed"), F.col("attempt"))).over(everything)
+    kept = F.coalesce(first_pass, F.lit(attempts - 1))
+    return rows.withColumn("kept", F.col("attempt") == kept).withColumn(
+        "attempt", F.col("attempt").cast("int")
+    )
+
+
+def _holdout_flag(a, user_fraction, row_fraction, seed, user, item, count) -> Column:
+    eligible = keyed_uniform(str(seed), str(a), "elig", F.col(user)) < F.lit(user_fraction)
+    chosen = keyed_uniform(
+        str(seed), str(a), "test", F.col(user), F.col(item), F.col(count)
+    ) < F.lit(row_fraction)
+    return eligible & chosen
+
+
+def user_holdout(
+    interactions: DataFrame,
+    user_fraction: float = 0.3,
+    row_fraction: float = 0.25,
+    band: tuple[float, float] = (0.2, 0.3),
+    attempts: int = 10,
+    seed=10,
+    user: str = "user_id",
+    item: str = "song_id",
+    count: str = "play_count",
+) -> tuple[DataFrame, int, bool]:
+    """Split distinct rows into train and test by the first attempt whose test share of
+    plays lies in ``band``; returns (rows with part/attempt/passed, attempt, passed).
+
+    Only the ten attempt scores reach the driver. When no attempt passes the last one is
+    kept and ``passed`` is False, so callers can report the failure.
+    """
+    rows = interactions.select(user, item, count).distinct()
+    scores = user_holdout_attempts(
+        rows, user_fraction, row_fraction, band, attempts, seed, user, item, count
+    ).where("kept").collect()
+    chosen = scores[0]
+    flag = _holdout_flag(chosen.attempt, user_fraction, row_fraction, seed, user, item, count)
+    out = rows.select(
+        user,
+        item,
+        count,
+        F.when(flag, "test").otherwise("train").alias("part"),
+        F.lit(chosen.attempt).cast("int").alias("attempt"),
+        F.lit(bool(chosen.passed)).alias("passed"),
+    )
+    return out, int(chosen.attempt), bool(chosen.passed)

@@ -53,3 +53,22 @@ def global_positions(
         .withColumn(out, F.col("_offset") + F.col("_local") + F.lit(1))
         .drop("_mid", "_part", "_local", "_offset")
     )
+
+
+def positions_within_groups(
+    df: DataFrame, group: str, order: Sequence[Column], out: str = "idx"
+) -> DataFrame:
+    """Add ``out``, the 0-based position of each row within its ``group`` under ``order``,
+    and ``group_size``.
+
+    One global numbering over (group, order) is taken and each group's first position is
+    subtracted, so even a group holding most rows is numbered across many tasks. The
+    table of group starts has one row per group.
+    """
+    ordered = global_positions(df, [F.col(group), *order], out="_pos")
+    starts = ordered.groupBy(group).agg(
+        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("group_size")
+    )
+    return ordered.join(F.broadcast(starts), group).select(
+        *df.columns, (F.col("_pos") - F.col("_start")).alias(out), "group_size"
+    )
