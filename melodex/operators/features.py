@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +58,7 @@ def feature_pipeline(
         ),
     ]
     if with_pca:
-        stages.append(PCA(k=k, inputCol="_scaled", outputCol=out))
+        stages.append(SignedPCA(k=k, inputCol="_scaled", outputCol=out))
     return Pipeline(stages=stages)
 
 
@@ -110,15 +113,69 @@ def signed_axes(axes: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_projection(train: DataFrame, arr: str, k: int = 5) -> Projection:
-    """Fit k principal axes of the sample covariance of ``train[arr]`` with MLlib's PCA.
+def covariance(vectors: DataFrame, col: str) -> np.ndarray:
+    """Sample covariance matrix (divisor n-1) of a vector column.
 
-    The covariance is reduced across the cluster; the driver only solves a d x d
-    eigenproblem. Axes are signed deterministically.
+    The Pearson correlation matrix and the per-column standard deviations are reduced on
+    the cluster in one pass each; only the d x d result reaches the driver. Entries of a
+    constant column are 0.
     """
+    corr = Correlation.corr(vectors, col, "pearson").head()[0].toArray()
+    std = np.array(
+        vectors.select(Summarizer.std(F.col(col)).alias("s")).head()["s"].toArray()
+    )
+    corr = np.where(np.isnan(corr), 0.0, corr)
+    return corr * np.outer(std, std)
+
+
+def principal_axes(vectors: DataFrame, col: str, k: int) -> np.ndarray:
+    """Unit eigenvectors of the sample covariance for its k largest eigenvalues, as the
+    columns of a d x k matrix, each signed so its largest-magnitude entry is positive."""
+    values, vecs = np.linalg.eigh(covariance(vectors, col))
+    order = np.argsort(values)[::-1][:k]
+    return signed_axes(vecs[:, order])
+
+
+def fit_projection(train: DataFrame, arr: str, k: int = 5) -> Projection:
+    """Fit k principal axes of the sample covariance of the array column ``train[arr]``."""
     vec = train.select(array_to_vector(arr).alias("_v"))
-    model = PCA(k=k, inputCol="_v", outputCol="_p").fit(vec)
-    return Projection(signed_axes(model.pc.toArray()))
+    return Projection(principal_axes(vec, "_v", k))
+
+
+class SignedPCA(Estimator, HasInputCol, HasOutputCol):
+    """Principal components with deterministic signs, usable as a pipeline stage.
+
+    Unlike MLlib's ``PCA`` it solves the small eigenproblem with NumPy on the driver,
+    which is safe when a grid search fits several pipelines in parallel threads.
+    The projection is not centred.
+    """
+
+    k = Param(Params._dummy(), "k", "number of principal components", TypeConverters.toInt)
+
+    def __init__(self, k: int = 5, inputCol: str = "features", outputCol: str = "pca"):
+        super().__init__()
+        self._set(k=k, inputCol=inputCol, outputCol=outputCol)
+
+    def _fit(self, dataset: DataFrame) -> "SignedPCAModel":
+        axes = principal_axes(
+            dataset.select(self.getInputCol()), self.getInputCol(), self.getOrDefault(self.k)
+        )
+        model = SignedPCAModel(axes)
+        model._set(inputCol=self.getInputCol(), outputCol=self.getOutputCol())
+        return model
+
+
+class SignedPCAModel(Model, HasInputCol, HasOutputCol):
+    """Projects a vector column on fixed principal axes."""
+
+    def __init__(self, axes: np.ndarray | None = None):
+        super().__init__()
+        self.axes = axes
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        arr = vector_to_array(F.col(self.getInputCol()))
+        projected = Projection(self.axes).project(arr)
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(projected))
 
 
 def probability_of_one(col: str = "probability") -> Column:

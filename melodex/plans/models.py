@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,23 @@ MULTICLASS_GRID = {"maxDepth": [5, 8]}
 
 
 def stored_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled table, written once under the checkpoint folder."""
-    return write_table(genres.labelled_table(spark, folder), fresh_dir(spark, "labelled"))
+    """The labelled table, written once under the checkpoint folder and kept in memory
+    (spilling to disk) for the many passes of model fitting."""
+    stored = write_table(genres.labelled_table(spark, folder), fresh_dir(spark, "labelled"))
+    return stored.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def binary_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Training and test rows of the stratified split, and the feature columns."""
     rows = genres.with_binary_split(stored_labelled(spark, folder))
     cols = genres.mfcc_columns(rows)
-    return rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), cols
+    train = _keep(clf.with_folds(rows.where(F.col("part") == "train"), ROW_KEYS, FOLDS))
+    return train, _keep(rows.where(F.col("part") == "test")), cols
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Persist a model input that every fit of a search reads again."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def oversampler(df: DataFrame) -> DataFrame:
@@ -95,7 +105,7 @@ def _fit_binary(kind, cols, train, resampler, grid, folds=FOLDS):
     if grid is None:
         return pipe.fit(train), {}
     cv = clf.cross_validate(
-        pipe, clf.param_grid(model, grid), clf.with_folds(train, ROW_KEYS, folds), clf.binary_evaluator(), folds
+        pipe, clf.param_grid(model, grid), train, clf.binary_evaluator(), folds
     )
     return cv.bestModel, clf.best_params(cv)
 
@@ -155,14 +165,14 @@ def multiclass_parts(spark: SparkSession, folder: str):
     )
     train = split.where(F.col("part") == "train")
     index = genres.label_index(train).select(LABEL, F.col("label_index").cast("double").alias("label"))
-    index = F.broadcast(index)
     cols = genres.mfcc_columns(split)
-    return train.join(index, LABEL), split.where(F.col("part") == "test"), index, cols
+    train = _keep(clf.with_folds(train.join(index, LABEL), ROW_KEYS, FOLDS))
+    return train, _keep(split.where(F.col("part") == "test")), _keep(index), cols
 
 
 def _decode(scored: DataFrame, index: DataFrame) -> DataFrame:
     names = index.select(F.col(LABEL).alias("predicted_label"), F.col("label").alias("prediction"))
-    return scored.join(names, "prediction")
+    return scored.join(F.broadcast(names), "prediction")
 
 
 def _fit_multiclass(cols, train, resampler, grid, folds=FOLDS):
@@ -171,8 +181,7 @@ def _fit_multiclass(cols, train, resampler, grid, folds=FOLDS):
     if grid is None:
         return pipe.fit(train), {}
     cv = clf.cross_validate(
-        pipe, clf.param_grid(model, grid), clf.with_folds(train, ROW_KEYS, folds),
-        clf.multiclass_evaluator(), folds,
+        pipe, clf.param_grid(model, grid), train, clf.multiclass_evaluator(), folds
     )
     return cv.bestModel, clf.best_params(cv)
 
