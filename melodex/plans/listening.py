@@ -367,3 +367,26 @@ r AS (SELECT song_id, count(*) AS removed_rows, coalesce(sum(play_count), 0)::BI
 SELECT t.song_id, t.n_tracks, coalesce(r.removed_rows, 0) AS removed_rows,
   coalesce(r.removed_plays, 0)::BIGINT AS removed_plays
 FROM t LEFT JOIN r USING (song_id)"""
+
+
+def approx_distinct_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimates of distinct listeners and songs before and after cleaning."""
+    from melodex.operators import approx
+
+    plays = load_plays(spark, folder)
+    cleaned = cleaning.clean_interactions(plays, load_blocklist(spark, folder))
+    return approx.approx_distinct_counts([("raw", plays), ("cleaned", cleaned)])
+
+
+def approx_activity_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of per-listener and per-song total plays."""
+    from melodex.operators import approx
+
+    return approx.approx_activity_quantiles(cleaned_plays(spark, folder))
+
+
+def approx_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs holding at least 1% of cleaned play rows, found in one bounded-memory pass."""
+    from melodex.operators import approx
+
+    return approx.heavy_hitters(cleaned_plays(spark, folder), "song_id", 0.01, 0.005)

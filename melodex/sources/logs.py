@@ -62,8 +62,10 @@ def is_entry(layout: LogLayout, log_file: str = "log_file", line: str = "line"):
     )
 
 
-def parse_entries(lines: DataFrame, layout: LogLayout) -> DataFrame:
-    """Parse entry lines of ``lines`` (log_file, line_no, line) under ``layout``."""
+def parse_entries(lines: DataFrame, layout: LogLayout, keep_line: bool = False) -> DataFrame:
+    """Parse entry lines of ``lines`` (log_file, line_no, line) under ``layout``.
+
+    With ``keep_line`` the raw line is kept as a last column (for quarantining)."""
     line = F.col("line")
     text = line.substr(F.lit(layout.text_start), F.length(line) + F.lit(1))
     sides = split_exact(text, SIDE_SEPARATOR, 2)
@@ -81,6 +83,7 @@ def parse_entries(lines: DataFrame, layout: LogLayout) -> DataFrame:
         F.when(ok, track.getItem(0)).alias("track_artist"),
         F.when(ok, track.getItem(1)).alias("track_title"),
         malformed.alias("malformed"),
+        *([line.alias("line")] if keep_line else []),
     )
 
 
