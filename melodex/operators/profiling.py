@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import io
+from urllib.parse import quote
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -51,16 +52,25 @@ def dataset_sizes(catalog: DataFrame, depth: int = 1) -> DataFrame:
     )
 
 
+def _file_uri(path: str) -> str:
+    """A percent-encoded URI for a path as Spark reports it ('file:/x', 'hdfs://nn/x' or
+    '/x'), so that characters such as '%' in partition folder names survive parsing."""
+    scheme, sep, rest = path.partition(":")
+    if not sep or "/" in scheme:
+        scheme, rest = "file", path
+    if not rest.startswith("//"):
+        rest = "//" + rest
+    return scheme + ":" + quote(rest, safe="/:@=+,;~-_.")
+
+
 def _open_text(path: str) -> io.TextIOBase:
     import pyarrow.fs as pafs
 
-    uri = path
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    fs, inner = pafs.FileSystem.from_uri(uri)
-    raw = fs.open_input_stream(inner)
-    head = raw.peek(2) if hasattr(raw, "peek") else b""
-    stream = gzip.GzipFile(fileobj=raw) if head[:2] == b"\x1f\x8b" or path.endswith(".gz") else raw
+    fs, inner = pafs.FileSystem.from_uri(_file_uri(path))
+    raw = fs.open_input_file(inner)
+    magic = raw.read(2)
+    raw.seek(0)
+    stream = gzip.GzipFile(fileobj=raw) if magic == b"\x1f\x8b" else raw
     return io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="")
 
 

@@ -8,23 +8,29 @@ takes a fresh sub-folder, so nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Taken from the SparkContext, else from ``spark.checkpoint.dir``. When neither is set,
+    a folder inside the session's warehouse (``spark.sql.warehouse.dir``, shared storage
+    on a cluster) is used and registered as the checkpoint folder, with a warning.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not path:
+            path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+            log.warning("spark.checkpoint.dir is not set; using %s", path)
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
