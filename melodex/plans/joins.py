@@ -52,4 +52,9 @@ def join_small(
     rows = small.count()
     if rows * estimated_row_bytes(small) <= max_bytes:
         small = F.broadcast(small)
-    return big.join(small, on, how)
+    joined = big.join(small, on, how)
+    if how.replace("_", "").lower() in ("leftsemi", "leftanti", "semi", "anti"):
+        # A join on column names moves the keys first; a filtering join keeps the
+        # big side's own column order.
+        joined = joined.select(*big.columns)
+    return joined
