@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.plans.joins import join_small
+from melodex.plans.storage import cut_lineage
 
 USER = "user_id"
 ITEM = "song_id"
@@ -235,13 +236,21 @@ class PruneResult:
 def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
     """Drop rows of users and songs whose total plays are strictly below the q-quantile.
 
-    Both totals come from the unpruned input (one pass, not iterated). The lists of sparse
-    users and songs are removed by anti joins; each list is broadcast only when its
-    checked size allows, otherwise it is a shuffle join that adaptive execution can split.
+    Both totals come from the unpruned input (one pass, not iterated). Per-user and
+    per-song totals are each computed once and stored in the checkpoint folder (they are
+    far smaller than the interactions and are read three times: for the cutoff, for the
+    sparse lists and for their sizes). The sparse lists are removed by anti joins, each
+    broadcast only when its checked size allows, otherwise a shuffle join that adaptive
+    execution can split.
     """
-    cut = cutoffs(interactions, q)
-    sparse_users = below_threshold(user_activity(interactions), cut["user"]).select(USER)
-    sparse_songs = below_threshold(item_popularity(interactions), cut["song"]).select(ITEM)
+    users = cut_lineage(user_activity(interactions))
+    songs = cut_lineage(item_popularity(interactions))
+    cut = {
+        "user": _quantile(users, q),
+        "song": _quantile(songs, q),
+    }
+    sparse_users = below_threshold(users, cut["user"]).select(USER)
+    sparse_songs = below_threshold(songs, cut["song"]).select(ITEM)
     pruned = join_small(
         join_small(interactions, sparse_users, USER, "left_anti"),
         sparse_songs,
@@ -251,6 +260,11 @@ def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
     return PruneResult(pruned, float(cut["user"]), float(cut["song"]))
 
 
+def _quantile(totals: DataFrame, q: float) -> float:
+    """Exact interpolated q-quantile of ``total_plays`` (a single number)."""
+    return totals.agg(F.percentile(F.col("total_plays").cast("double"), F.lit(q))).first()[0]
+
+
 def activity_summary(interactions: DataFrame, q: float = 0.25) -> DataFrame:
     """One row: users, songs, total plays, the most active user and the q-cutoffs.
 

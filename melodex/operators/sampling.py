@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from melodex.functions import keyed_uniform
 from melodex.plans.ordering import positions_within_groups
+from melodex.plans.storage import cut_lineage
 
 
 def _u(seed, purpose: str, keys: Sequence[str]) -> Column:
@@ -162,48 +163,50 @@ def user_holdout_attempts(
     """Score every holdout attempt in one aggregate pass.
 
     Attempt a makes a user eligible when u(seed:a:elig:user) < user_fraction and sends an
-    eligible user's row to test when u(seed:a:test:user:item:count) < row_fraction. One
-    row per attempt: test_rows, test_plays, share of the input's total plays, passed
-    (strictly inside ``band``) and kept (the first passing attempt, else the last).
+    eligible user's row to test when u(seed:a:test:user:item:count) < row_fraction. Each
+    row is paired with every attempt number (a generator, not a join) and one grouped
+    aggregate with ten groups scores them all; the test hash is only computed for rows
+    of eligible users. One row per attempt: test_rows, test_plays, share of the input's
+    total plays, passed (strictly inside ``band``) and kept (the first passing attempt,
+    else the last).
     """
+    from pyspark.sql import Window
+
     plays = F.coalesce(F.col(count), F.lit(0)).cast("long")
-    aggs = [F.sum(plays).alias("_total")]
-    for a in range(attempts):
-        flag = _holdout_flag(a, user_fraction, row_fraction, seed, user, item, count)
-        aggs += [
-            F.count_if(flag).alias(f"_r{a}"),
-            F.coalesce(F.sum(F.when(flag, plays)), F.lit(0)).cast("long").alias(f"_p{a}"),
-        ]
-    wide = interactions.agg(*aggs)
-    per_attempt = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("attempt"),
-                F.col(f"_r{a}").alias("test_rows"),
-                F.col(f"_p{a}").alias("test_plays"),
-                F.try_divide(F.col(f"_p{a}").cast("double"), F.col("_total")).alias("share"),
-            )
-            for a in range(attempts)
-        ]
+    paired = interactions.select(
+        user, item, count, F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("attempt")
+    )
+    flag = _holdout_flag(F.col("attempt"), user_fraction, row_fraction, seed, user, item, count)
+    scores = paired.groupBy("attempt").agg(
+        F.count_if(flag).alias("test_rows"),
+        F.coalesce(F.sum(F.when(flag, plays)), F.lit(0)).cast("long").alias("test_plays"),
+        F.sum(plays).alias("_total"),
+    )
+    every = interactions.sparkSession.range(attempts).select(F.col("id").cast("int").alias("attempt"))
+    rows = every.join(F.broadcast(scores), "attempt", "left").select(
+        "attempt",
+        F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
+        F.coalesce("test_plays", F.lit(0)).cast("long").alias("test_plays"),
+        F.try_divide(F.col("test_plays").cast("double"), F.col("_total")).alias("share"),
     )
     lo, hi = band
-    rows = wide.select(F.inline(per_attempt))
     passed = F.coalesce((F.col("share") > lo) & (F.col("share") < hi), F.lit(False))
     rows = rows.withColumn("passed", passed)
-    from pyspark.sql import Window
-
-    everything = Window.orderBy("attempt").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Ten rows: a window over all of them picks the first passing attempt.
+    everything = Window.orderBy("attempt").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     first_pass = F.min(F.when(F.col("passed"), F.col("attempt"))).over(everything)
     kept = F.coalesce(first_pass, F.lit(attempts - 1))
-    return rows.withColumn("kept", F.col("attempt") == kept).withColumn(
-        "attempt", F.col("attempt").cast("int")
-    )
+    return rows.withColumn("kept", F.col("attempt") == kept)
 
 
 def _holdout_flag(a, user_fraction, row_fraction, seed, user, item, count) -> Column:
-    eligible = keyed_uniform(str(seed), str(a), "elig", F.col(user)) < F.lit(user_fraction)
+    """Test membership of a row in attempt ``a`` (an int or an int column)."""
+    a = a.cast("string") if isinstance(a, Column) else str(a)
+    eligible = keyed_uniform(str(seed), a, "elig", F.col(user)) < F.lit(user_fraction)
     chosen = keyed_uniform(
-        str(seed), str(a), "test", F.col(user), F.col(item), F.col(count)
+        str(seed), a, "test", F.col(user), F.col(item), F.col(count)
     ) < F.lit(row_fraction)
     return eligible & chosen
 
@@ -225,7 +228,9 @@ def user_holdout(
     Only the ten attempt scores reach the driver. When no attempt passes the last one is
     kept and ``passed`` is False, so callers can report the failure.
     """
-    rows = interactions.select(user, item, count).distinct()
+    # The distinct rows are read twice (attempt scores, then the split), so they are
+    # stored once in the checkpoint folder.
+    rows = cut_lineage(interactions.select(user, item, count).distinct())
     scores = user_holdout_attempts(
         rows, user_fraction, row_fraction, band, attempts, seed, user, item, count
     ).where("kept").collect()

@@ -25,30 +25,36 @@ K = 10
 
 
 def holdout_input(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct rows of the pruned plays."""
-    return activity.prune_sparse(cleaned_plays(spark, folder)).pruned.distinct()
+    """The pruned plays (the holdout itself reduces them to distinct rows)."""
+    return activity.prune_sparse(cleaned_plays(spark, folder)).pruned
 
 
 def holdout_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows, test plays, share and pass/keep flags of each holdout attempt."""
-    return sampling.user_holdout_attempts(holdout_input(spark, folder), seed=HOLDOUT_SEED)
+    rows = holdout_input(spark, folder).select("user_id", "song_id", "play_count").distinct()
+    return sampling.user_holdout_attempts(rows, seed=HOLDOUT_SEED)
 
 
-def split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Holdout rows with part, attempt and passed (lazy after the attempt choice)."""
+def _split(spark: SparkSession, folder: str) -> DataFrame:
     rows, attempt, passed = sampling.user_holdout(holdout_input(spark, folder), seed=HOLDOUT_SEED)
     if not passed:
         log.warning("no holdout attempt put the test share in band; kept attempt %d", attempt)
     return rows
 
 
+def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout rows with part, attempt and passed, stored once under the checkpoint
+    folder so that every later stage (baseline, index, model) reads the stored split."""
+    return write_table(_split(spark, folder), fresh_dir(spark, "holdout_split"))
+
+
 def user_holdout_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split pruned plays into train and test, write both parts and return all rows.
 
     The parts are written as one table partitioned by ``part``, so each part is its own
     folder; a failed band is reported in the log and in the ``passed`` column.
     """
-    rows = split_rows(spark, folder)
+    rows = _split(spark, folder)
     path = out or fresh_dir(spark, "user_holdout_split")
     rows.write.partitionBy("part").parquet(path)
     stored = spark.read.parquet(path)
