@@ -96,29 +96,32 @@ def draw_with_replacement(
 
     Draw j of class c picks the row at position floor(u(seed:purpose:c:j) * size(c)) of
     the class's key order, so the result depends only on the data and the seed. Classes
-    are numbered with distributed global positions; the draws are generated per class
-    and joined to the numbered rows on (class, position). The per-class size table has
-    one row per class.
+    are numbered with distributed global positions. The class sizes (one number per
+    class) come to the driver; each class's draws are generated by ``spark.range``, which
+    spreads them over many tasks however many are asked for, and are joined to the
+    numbered rows on (class, position).
     """
+    spark = df.sparkSession
     numbered = _numbered_by_class(df, cls, keys)
-    sizes = numbered.select(cls, "_n").distinct()
-    if isinstance(n_per_class, int):
-        count = F.lit(n_per_class)
-    else:
-        count = F.lit(0)
-        for c, n in n_per_class.items():
-            count = F.when(F.col(cls) == F.lit(c), F.lit(int(n))).otherwise(count)
-    draws = sizes.where(count > 0).select(
-        cls, "_n", F.explode(F.sequence(F.lit(0), count - F.lit(1))).alias("_draw")
-    )
-    draws = draws.select(
-        cls,
-        "_draw",
-        F.floor(keyed_uniform(str(seed), purpose, F.col(cls), F.col("_draw")) * F.col("_n"))
-        .cast("long")
-        .alias("_idx"),
-    )
-    return draws.join(numbered.drop("_n"), [cls, "_idx"]).drop("_idx", "_draw")
+    sizes = {r[cls]: r["_n"] for r in numbered.select(cls, "_n").distinct().collect()}
+    parts = []
+    for c, size in sizes.items():
+        n = n_per_class if isinstance(n_per_class, int) else int(n_per_class.get(c, 0))
+        if n <= 0:
+            continue
+        draws = spark.range(n).select(
+            F.lit(c).cast(df.schema[cls].dataType).alias(cls),
+            F.floor(keyed_uniform(str(seed), purpose, F.lit(str(c)), F.col("id")) * F.lit(size))
+            .cast("long")
+            .alias("_idx"),
+        )
+        parts.append(draws)
+    if not parts:
+        return df.limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.join(numbered.drop("_n"), [cls, "_idx"]).drop("_idx")
 
 
 def oversample(
