@@ -9,6 +9,7 @@ takes a fresh sub-folder, so nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,16 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/melodex/{job}/{uuid.uuid4().hex}"
 
 
+# Grid searches fit several pipelines in parallel driver threads; checkpoints are taken
+# one at a time so that their file commits never interleave.
+_CHECKPOINT_LOCK = threading.Lock()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return the stored copy."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _CHECKPOINT_LOCK:
+        return df.checkpoint(eager=True)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

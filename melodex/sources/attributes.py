@@ -89,3 +89,21 @@ def schemas_by_dataset(catalog: DataFrame) -> dict[str, T.StructType]:
             T.StructField(r.column_name, _SPARK_TYPES[r.spark_type])
         )
     return {name: T.StructType(fields) for name, fields in out.items()}
+
+
+def discover_feature_sets(
+    spark: SparkSession, root: str, suffix: str = ".attributes.csv"
+) -> dict[str, T.StructType]:
+    """Find every attribute file under ``root`` and return each family's schema, keyed by
+    its dataset name (one scan of the small attribute files)."""
+    paths = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{suffix}")
+        .load(root)
+        .select("path")
+    )
+    files = [r.path for r in paths.collect()]
+    if not files:
+        return {}
+    return schemas_by_dataset(schema_catalog(read_attribute_files(spark, files)))

@@ -66,3 +66,21 @@ def test_attribute_schema(spark):
     ]
     widths = attributes.family_widths(catalog).first()
     assert (widths.n_numeric, widths.n_text, widths.n_columns) == (1, 2, 3)
+
+
+def test_discover_feature_sets(spark):
+    # Made-up attribute files for the test.
+    root = tempfile.mkdtemp(prefix="melodex-attrs-")
+    os.makedirs(os.path.join(root, "a"))
+    with open(os.path.join(root, "a", "audio-one-all-v1.0.attributes.csv"), "w") as fh:
+        fh.write("'x1',real\nx2,NUMERIC\nid,string\n")
+    with open(os.path.join(root, "audio-two-all-v1.0.attributes.csv"), "w") as fh:
+        fh.write("y,Real\n")
+    with open(os.path.join(root, "notes.txt"), "w") as fh:
+        fh.write("not an attribute file\n")
+    found = attributes.discover_feature_sets(spark, root)
+    assert sorted(found) == ["audio_one_all", "audio_two_all"]
+    assert [(f.name, f.dataType.simpleString()) for f in found["audio_one_all"].fields] == [
+        ("x1", "double"), ("x2", "double"), ("id", "string")
+    ]
+    assert found["audio_two_all"].fields[0].dataType.simpleString() == "string"
