@@ -73,14 +73,20 @@ def distinct_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def kind_totals(interactions: DataFrame) -> DataFrame:
-    """(kind, id, total_plays) for every user (kind 'user') and song (kind 'song')."""
-    users = user_activity(interactions).select(
-        F.lit("user").alias("kind"), F.col(USER).alias("id"), "total_plays"
+    """(kind, id, total_plays) for every user (kind 'user') and song (kind 'song').
+
+    Both groupings come from one scan: grouping sets aggregate by user and by song in
+    the same pass, with partial aggregation before the single shuffle.
+    """
+    grouped = interactions.groupingSets([[USER], [ITEM]], USER, ITEM).agg(
+        plays_sum().alias("total_plays"), F.grouping_id().alias("_g")
     )
-    songs = item_popularity(interactions).select(
-        F.lit("song").alias("kind"), F.col(ITEM).alias("id"), "total_plays"
+    by_user = F.col("_g") == 1  # the song column is aggregated away
+    return grouped.select(
+        F.when(by_user, F.lit("user")).otherwise(F.lit("song")).alias("kind"),
+        F.when(by_user, F.col(USER)).otherwise(F.col(ITEM)).alias("id"),
+        "total_plays",
     )
-    return users.unionByName(songs)
 
 
 def exact_quantiles(
@@ -236,21 +242,23 @@ class PruneResult:
 def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
     """Drop rows of users and songs whose total plays are strictly below the q-quantile.
 
-    Both totals come from the unpruned input (one pass, not iterated). Per-user and
-    per-song totals are each computed once and stored in the checkpoint folder (they are
-    far smaller than the interactions and are read three times: for the cutoff, for the
-    sparse lists and for their sizes). The sparse lists are removed by anti joins, each
-    broadcast only when its checked size allows, otherwise a shuffle join that adaptive
-    execution can split.
+    Both totals come from the unpruned input, computed together in one scan and stored
+    once in the checkpoint folder (they are far smaller than the interactions and are
+    read three times: for the cutoffs, for the sparse lists and for their sizes). The
+    sparse lists are removed by anti joins, each broadcast only when its checked size
+    allows, otherwise a shuffle join that adaptive execution can split.
     """
-    users = cut_lineage(user_activity(interactions))
-    songs = cut_lineage(item_popularity(interactions))
+    totals = cut_lineage(kind_totals(interactions))
     cut = {
-        "user": _quantile(users, q),
-        "song": _quantile(songs, q),
+        r.kind: r.value for r in exact_quantiles(totals, "total_plays", "kind", [q]).collect()
     }
-    sparse_users = below_threshold(users, cut["user"]).select(USER)
-    sparse_songs = below_threshold(songs, cut["song"]).select(ITEM)
+    sparse = totals.where(
+        F.col("total_plays") < F.when(F.col("kind") == "user", F.lit(cut.get("user"))).otherwise(
+            F.lit(cut.get("song"))
+        )
+    )
+    sparse_users = sparse.where(F.col("kind") == "user").select(F.col("id").alias(USER))
+    sparse_songs = sparse.where(F.col("kind") == "song").select(F.col("id").alias(ITEM))
     pruned = join_small(
         join_small(interactions, sparse_users, USER, "left_anti"),
         sparse_songs,
@@ -260,11 +268,6 @@ def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
     return PruneResult(pruned, float(cut["user"]), float(cut["song"]))
 
 
-def _quantile(totals: DataFrame, q: float) -> float:
-    """Exact interpolated q-quantile of ``total_plays`` (a single number)."""
-    return totals.agg(F.percentile(F.col("total_plays").cast("double"), F.lit(q))).first()[0]
-
-
 def activity_summary(interactions: DataFrame, q: float = 0.25) -> DataFrame:
     """One row: users, songs, total plays, the most active user and the q-cutoffs.
 
