@@ -46,10 +46,15 @@ _CHECKPOINT_LOCK = threading.Lock()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the stored copy."""
-    checkpoint_dir(df.sparkSession)
+    """Materialise ``df`` as a Parquet table in a fresh folder of the shared checkpoint
+    folder and return the stored copy.
+
+    One write job computes the rows once (an unpersisted ``checkpoint()`` computes them
+    twice); the copy is read back column-pruned, and survives lost executors.
+    """
+    path = fresh_dir(df.sparkSession, "stored")
     with _CHECKPOINT_LOCK:
-        return df.checkpoint(eager=True)
+        return write_table(df, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
