@@ -9,6 +9,8 @@ many fits of a grid search read stored rows instead of recomputing the joins.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 
@@ -24,6 +26,8 @@ KEY, LABEL = genres.KEY, genres.LABEL
 ROW_KEYS = genres.ROW_KEYS
 MODEL_SEED = 7
 FOLDS = 5
+# Independent fits of a comparison run from this many driver threads.
+CELL_WORKERS = 3
 
 # Grids searched by the registered comparison and tuning jobs; the full grids are
 # ``clf.LOGISTIC_GRID``, ``clf.FOREST_GRID`` and ``clf.BOOSTED_GRID``.
@@ -51,8 +55,16 @@ def binary_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """Persist a model input that every fit of a search reads again."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fix the partitioning and row order of a model input, then persist it.
+
+    Tree ensembles draw their bootstrap samples partition by partition in row order, and
+    shuffle output arrives in no fixed order, so a hash partitioning with a fixed count
+    and a sort inside each partition make a seeded fit repeatable. The input is persisted
+    because every fit of a search reads it again.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(n, KEY, LABEL).sortWithinPartitions(KEY, LABEL)
+    return ordered.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def oversampler(df: DataFrame) -> DataFrame:
@@ -116,6 +128,21 @@ _REPORT_SCHEMA = (
 )
 
 
+def _binary_cell(kind, sampling_name, tuned, cols, train, test, grids):
+    fitted, params = _fit_binary(
+        kind, cols, train, RESAMPLERS[sampling_name], grids[kind] if tuned else None
+    )
+    r = _binary_report(clf.score_binary(fitted, test, ["label"]))
+    return (kind, sampling_name, tuned, json.dumps(params, sort_keys=True),
+            r["recall"], r["precision"], r["accuracy"], r["auc"])
+
+
+def _run_cells(cells, workers: int = CELL_WORKERS):
+    """Run independent fits from a few driver threads; Spark runs their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda cell: cell(), cells))
+
+
 def binary_genre_model_comparison(
     spark: SparkSession, folder: str, grids: dict | None = None
 ) -> DataFrame:
@@ -123,20 +150,13 @@ def binary_genre_model_comparison(
     (default, tuned by five-fold AUC), all scored on one untouched test set."""
     grids = grids or COMPACT_GRIDS
     train, test, cols = binary_parts(spark, folder)
-    rows = []
-    for kind in ("logistic", "forest", "boosted"):
-        for sampling_name, resampler in RESAMPLERS.items():
-            for tuned in (False, True):
-                fitted, params = _fit_binary(
-                    kind, cols, train, resampler, grids[kind] if tuned else None
-                )
-                scored = clf.score_binary(fitted, test, ["label"])
-                r = _binary_report(scored)
-                rows.append(
-                    (kind, sampling_name, tuned, json.dumps(params, sort_keys=True),
-                     r["recall"], r["precision"], r["accuracy"], r["auc"])
-                )
-    return spark.createDataFrame(rows, _REPORT_SCHEMA)
+    cells = [
+        partial(_binary_cell, kind, sampling_name, tuned, cols, train, test, grids)
+        for kind in ("logistic", "forest", "boosted")
+        for sampling_name in RESAMPLERS
+        for tuned in (False, True)
+    ]
+    return spark.createDataFrame(_run_cells(cells), _REPORT_SCHEMA)
 
 
 def tune_binary_classifier(
@@ -146,15 +166,11 @@ def tune_binary_classifier(
     folds, refit of the best candidate on all training rows, and its test metrics."""
     grids = grids or COMPACT_GRIDS
     train, test, cols = binary_parts(spark, folder)
-    rows = []
-    for kind in ("logistic", "forest", "boosted"):
-        fitted, params = _fit_binary(kind, cols, train, RESAMPLERS[sampling_name], grids[kind])
-        r = _binary_report(clf.score_binary(fitted, test, ["label"]))
-        rows.append(
-            (kind, sampling_name, True, json.dumps(params, sort_keys=True),
-             r["recall"], r["precision"], r["accuracy"], r["auc"])
-        )
-    return spark.createDataFrame(rows, _REPORT_SCHEMA)
+    cells = [
+        partial(_binary_cell, kind, sampling_name, True, cols, train, test, grids)
+        for kind in ("logistic", "forest", "boosted")
+    ]
+    return spark.createDataFrame(_run_cells(cells), _REPORT_SCHEMA)
 
 
 def multiclass_parts(spark: SparkSession, folder: str):
@@ -167,7 +183,7 @@ def multiclass_parts(spark: SparkSession, folder: str):
     index = genres.label_index(train).select(LABEL, F.col("label_index").cast("double").alias("label"))
     cols = genres.mfcc_columns(split)
     train = _keep(clf.with_folds(train.join(index, LABEL), ROW_KEYS, FOLDS))
-    return train, _keep(split.where(F.col("part") == "test")), _keep(index), cols
+    return train, _keep(split.where(F.col("part") == "test")), index.persist(StorageLevel.MEMORY_AND_DISK), cols
 
 
 def _decode(scored: DataFrame, index: DataFrame) -> DataFrame:
@@ -213,20 +229,23 @@ _MULTI_SCHEMA = (
 )
 
 
+def _multiclass_cell(sampling_name, resampler, tuned, cols, train, test, index, grid):
+    fitted, params = _fit_multiclass(cols, train, resampler, grid if tuned else None)
+    r = _multiclass_report(_decode(fitted.transform(test), index))
+    return ("forest", sampling_name, tuned, json.dumps(params, sort_keys=True), r["accuracy"],
+            r["weighted_precision"], r["weighted_recall"], r["weighted_fpr"], r["weighted_f1"])
+
+
 def multiclass_genre_model_comparison(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
     """Forest × (as is, 1,000 draws per genre) × (default, tuned by weighted F1)."""
     grid = grid or MULTICLASS_GRID
     train, test, index, cols = multiclass_parts(spark, folder)
-    rows = []
-    for sampling_name, resampler in (("as_is", None), ("balanced", balancer())):
-        for tuned in (False, True):
-            fitted, params = _fit_multiclass(cols, train, resampler, grid if tuned else None)
-            r = _multiclass_report(_decode(fitted.transform(test), index))
-            rows.append(
-                ("forest", sampling_name, tuned, json.dumps(params, sort_keys=True), r["accuracy"],
-                 r["weighted_precision"], r["weighted_recall"], r["weighted_fpr"], r["weighted_f1"])
-            )
-    return spark.createDataFrame(rows, _MULTI_SCHEMA)
+    cells = [
+        partial(_multiclass_cell, name, resampler, tuned, cols, train, test, index, grid)
+        for name, resampler in (("as_is", None), ("balanced", balancer()))
+        for tuned in (False, True)
+    ]
+    return spark.createDataFrame(_run_cells(cells), _MULTI_SCHEMA)
 
 
 def tune_genre_classifier(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
