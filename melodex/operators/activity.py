@@ -219,9 +219,13 @@ def below_threshold(totals: DataFrame, cutoff: float, by: str = "total_plays") -
 
 
 def sparse_ids(interactions: DataFrame, q: float = 0.25) -> DataFrame:
-    """(kind, id, total_plays, cutoff) of users and songs strictly below their q-cutoff."""
-    cut = cutoffs(interactions, q)
-    totals = kind_totals(interactions)
+    """(kind, id, total_plays, cutoff) of users and songs strictly below their q-cutoff.
+
+    The totals are computed once (one scan, grouping sets) and stored; the cutoffs and
+    the listing both read the stored copy.
+    """
+    totals = cut_lineage(kind_totals(interactions))
+    cut = {r.kind: r.value for r in exact_quantiles(totals, "total_plays", "kind", [q]).collect()}
     cut_col = F.when(F.col("kind") == "user", F.lit(cut.get("user"))).otherwise(
         F.lit(cut.get("song"))
     )
