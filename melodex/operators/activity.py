@@ -275,28 +275,32 @@ def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
 def activity_summary(interactions: DataFrame, q: float = 0.25) -> DataFrame:
     """One row: users, songs, total plays, the most active user and the q-cutoffs.
 
-    The most active user and the cutoffs are single values computed by their own
-    aggregates and carried into the one-row result as literals.
+    Per-user and per-song totals are computed once (one scan, grouping sets) and stored;
+    the counts, total plays, most active user and cutoffs all come from that small
+    table. Only the most active user's distinct songs need the interactions again, read
+    through a filter on that one user.
     """
-    top = top_n(user_activity(interactions), "total_plays", USER, 1).first()
-    cut = cutoffs(interactions, q)
-    top_user = top[USER] if top else None
-    top_plays = top["total_plays"] if top else None
+    totals = cut_lineage(kind_totals(interactions))
+    cut = {r.kind: r.value for r in exact_quantiles(totals, "total_plays", "kind", [q]).collect()}
+    users = totals.where(F.col("kind") == "user")
+    top = users.orderBy(F.col("total_plays").desc(), F.col("id").asc()).first()
+    top_user = top["id"] if top else None
     top_songs = (
         interactions.where(F.col(USER) == F.lit(top_user)).select(ITEM).distinct().count()
         if top
         else 0
     )
-    return interactions.agg(
-        F.count_distinct(USER).alias("n_users"),
-        F.count_distinct(ITEM).alias("n_songs"),
-        plays_sum().alias("total_plays"),
+    is_user = F.col("kind") == "user"
+    return totals.agg(
+        F.count_if(is_user).alias("n_users"),
+        F.count_if(~is_user).alias("n_songs"),
+        F.coalesce(F.sum(F.when(is_user, F.col("total_plays"))), F.lit(0)).cast("long").alias("total_plays"),
     ).select(
         "n_users",
         "n_songs",
         "total_plays",
         F.lit(top_user).cast("string").alias("top_user"),
-        F.lit(top_plays).cast("long").alias("top_user_plays"),
+        F.lit(top["total_plays"] if top else None).cast("long").alias("top_user_plays"),
         F.lit(top_songs).cast("long").alias("top_user_songs"),
         F.lit(cut.get("user")).cast("double").alias("user_q1"),
         F.lit(cut.get("song")).cast("double").alias("song_q1"),
