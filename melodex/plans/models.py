@@ -159,18 +159,38 @@ def binary_genre_model_comparison(
     return spark.createDataFrame(_run_cells(cells), _REPORT_SCHEMA)
 
 
+def _tuned_cell(kind, sampling_name, cols, train, test, grids):
+    model = clf.make_model(kind, MODEL_SEED)
+    pipe = clf.build_pipeline(model, cols, resampler=RESAMPLERS[sampling_name])
+    cv = clf.cross_validate(pipe, clf.param_grid(model, grids[kind]), train, clf.binary_evaluator(), FOLDS)
+    params = clf.best_params(cv)
+    best_pipe = pipe.copy({model.getParam(k): v for k, v in params.items()})
+    threshold, _ = clf.best_f1_threshold(clf.out_of_fold_scores(best_pipe, train, FOLDS))
+    scored = clf.score_binary(cv.bestModel, test, ["label"], threshold)
+    r = _binary_report(scored)
+    return (kind, sampling_name, True, json.dumps(params, sort_keys=True), threshold,
+            r["recall"], r["precision"], r["accuracy"], r["auc"])
+
+
+_TUNED_SCHEMA = (
+    "model string, sampling string, tuned boolean, best_params string, threshold double, "
+    "recall double, precision double, accuracy double, auc double"
+)
+
+
 def tune_binary_classifier(
     spark: SparkSession, folder: str, grids: dict | None = None, sampling_name: str = "oversampled"
 ) -> DataFrame:
-    """Five-fold grid search of each binary model with resampling inside the training
-    folds, refit of the best candidate on all training rows, and its test metrics."""
+    """Five-fold grid search of each binary model by AUC with resampling inside the
+    training folds, a decision threshold chosen by F1 on out-of-fold probabilities, and
+    test metrics of the refitted best candidate at that threshold."""
     grids = grids or COMPACT_GRIDS
     train, test, cols = binary_parts(spark, folder)
     cells = [
-        partial(_binary_cell, kind, sampling_name, True, cols, train, test, grids)
+        partial(_tuned_cell, kind, sampling_name, cols, train, test, grids)
         for kind in ("logistic", "forest", "boosted")
     ]
-    return spark.createDataFrame(_run_cells(cells), _REPORT_SCHEMA)
+    return spark.createDataFrame(_run_cells(cells), _TUNED_SCHEMA)
 
 
 def multiclass_parts(spark: SparkSession, folder: str):

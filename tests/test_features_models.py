@@ -67,3 +67,11 @@ def test_resampling_happens_only_in_fit(spark):
     pipe = clf.build_pipeline(clf.make_model("logistic"), ["f1", "f2"], k=2, resampler=double_positives)
     model = pipe.fit(df)
     assert calls and model.transform(df).count() == 200
+
+
+def test_best_f1_threshold(spark):
+    rows = [(1, 0.9), (1, 0.7), (0, 0.6), (1, 0.35), (0, 0.2), (0, 0.1)]
+    df = spark.createDataFrame(rows, "label int, probability double")
+    t, f1 = clf.best_f1_threshold(df, thresholds=(0.3, 0.5, 0.65))
+    # 0.3: tp 3 fp 1 fn 0 -> 6/7; 0.5: tp 2 fp 1 fn 1 -> 4/6; 0.65: tp 2 fp 0 fn 1 -> 4/5
+    assert t == 0.3 and abs(f1 - 6 / 7) < 1e-12
