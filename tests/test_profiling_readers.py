@@ -84,3 +84,24 @@ def test_discover_feature_sets(spark):
         ("x1", "double"), ("x2", "double"), ("id", "string")
     ]
     assert found["audio_two_all"].fields[0].dataType.simpleString() == "string"
+
+
+def test_read_log_lines_numbers_each_file(spark):
+    from melodex.sources import logs
+
+    # Made-up log files for the test.
+    root = tempfile.mkdtemp(prefix="melodex-logs-")
+    os.makedirs(os.path.join(root, "mismatches"))
+    os.makedirs(os.path.join(root, "accepted"))
+    with open(os.path.join(root, "mismatches", "r.txt"), "w") as fh:
+        fh.write("# header\nERROR: <SO0000000000000001 TR0000000000000001> A  -  B  !=  C  -  D\n\nlast\n")
+    with open(os.path.join(root, "accepted", "a.txt"), "w") as fh:
+        fh.write("3c3\n< ERROR: <SO0000000000000001 TR0000000000000001> A  -  B  !=  C  -  D\n")
+    lines = logs.read_log_lines(spark, [os.path.join(root, "mismatches"), os.path.join(root, "accepted")], root)
+    got = sorted((r.log_file, r.line_no, r.line) for r in lines.collect())
+    assert [(f, n) for f, n, _ in got] == [
+        ("accepted/a.txt", 1), ("accepted/a.txt", 2),
+        ("mismatches/r.txt", 1), ("mismatches/r.txt", 2), ("mismatches/r.txt", 3), ("mismatches/r.txt", 4),
+    ]
+    assert got[3][2].startswith("ERROR: ") and got[4][2] == ""
+    assert logs.parse_mismatch_log(lines).count() == 1 and logs.parse_accepted_log(lines).count() == 1
