@@ -85,9 +85,15 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_pairs(buckets: DataFrame) -> DataFrame:
-    """Every member of a bucket with the bucket's lowest id."""
-    centres = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n"))
-    pairs = buckets.join(centres.where("n > 1").drop("n"), "bucket").where("a != id")
+    """Every member of a bucket with its most central one: that which meets most texts in all its buckets.
+
+    Edited copies differ less from their original than from each other, so this links most
+    of a group at once.
+    """
+    met = buckets.groupBy("id").agg(F.sum("n").alias("met"))
+    best = F.max_by("id", F.struct("met", -F.col("id")))
+    centres = buckets.join(met, "id").groupBy("bucket").agg(best.alias("a"))
+    pairs = buckets.join(centres, "bucket").where("a != id")
     return pairs.select("a", F.col("id").alias("b")).distinct()
 
 
@@ -120,7 +126,7 @@ def near_groups(signed: DataFrame, texts: DataFrame, percent: int, width: int, l
     """
     banded = signed.select("id", F.posexplode("bands").alias("band", "value"))
     buckets = banded.select("id", F.xxhash64("band", "value").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = cut_lineage(buckets.join(shared, "bucket"))
     wanted = buckets.select("id").distinct()
     sets = cut_lineage(shingle_sets(join_small(texts, wanted, "id"), width, lower))
