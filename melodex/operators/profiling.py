@@ -14,16 +14,10 @@ from urllib.parse import quote
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _relative(path: Column, root: str) -> Column:
-    """Path relative to ``root`` (both may carry a 'file:' scheme prefix)."""
-    plain = root.rstrip("/").replace("file://", "").replace("file:", "")
-    stripped = F.regexp_replace(path, r"^file:(//)?", "")
-    tail = stripped.substr(F.lit(len(plain) + 2), F.length(stripped))
-    return F.when(stripped.startswith(plain + "/"), tail).otherwise(stripped)
+from melodex.sources.paths import relative_path
 
 
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +29,7 @@ def file_catalog(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length")
     )
-    rel = _relative(F.col("path"), root)
+    rel = relative_path(F.col("path"), root)
     return files.select(
         "path",
         rel.alias("file"),
@@ -58,6 +52,7 @@ def _file_uri(path: str) -> str:
     scheme, sep, rest = path.partition(":")
     if not sep or "/" in scheme:
         scheme, rest = "file", path
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)  # Arrow's name for the same store
     if not rest.startswith("//"):
         rest = "//" + rest
     return scheme + ":" + quote(rest, safe="/:@=+,;~-_.")
@@ -108,7 +103,7 @@ def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    rel = _relative(F.col("path"), root)
+    rel = relative_path(F.col("path"), root)
     return lines.select(
         F.substring_index(rel, "/", 1).alias("dataset"), rel.alias("file"), F.col("value").alias("line")
     )

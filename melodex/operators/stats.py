@@ -57,16 +57,20 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """All-pairs Pearson correlation as rows (a, b, r) over rows without nulls.
 
-    The matrix is computed by MLlib in one distributed pass over assembled vectors; only
-    the len(cols)^2 coefficients reach the driver. A constant column gives null.
+    ``r`` is null when either column is constant, also on the diagonal, and when fewer than
+    two rows are complete. Columns are first brought to the range 0 to 1, so that a small
+    spread is not lost next to a large mean. MLlib computes the matrix in one distributed
+    pass; only its coefficients reach the driver.
     """
-    complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    vec = complete.select(array_to_vector(F.array(*cols)).alias("v"))
-    matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            r = float(matrix[i][j])
-            rows.append((a, b, None if r != r else r))
-    schema = "a string, b string, r double"
-    return df.sparkSession.createDataFrame(rows, schema)
+    complete = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).dropna()
+    ends = complete.agg(*[f(f"c{i}") for i in range(len(cols)) for f in (F.min, F.max)]).first()
+    low, high = ends[::2], ends[1::2]
+    varying = [i for i in range(len(cols)) if low[i] is not None and low[i] < high[i]]
+    found = {}
+    if varying:
+        scaled = [(F.col(f"c{i}") - low[i]) / (high[i] - low[i]) for i in varying]
+        vectors = complete.select(array_to_vector(F.array(*scaled)).alias("v"))
+        matrix = Correlation.corr(vectors, "v", "pearson").head()[0].toArray()
+        found = {(i, j): float(matrix[x][y]) for x, i in enumerate(varying) for y, j in enumerate(varying)}
+    rows = [(a, b, found.get((i, j))) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")

@@ -55,6 +55,21 @@ def global_positions(
     )
 
 
+def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one in the sort order.
+
+    ``order`` should have few ties; they are summed in an unspecified order.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))
+    return placed.join(F.broadcast(offsets), "_part").withColumn(out, total).drop("_part", "_offset")
+
+
 def positions_within_groups(
     df: DataFrame, group: str, order: Sequence[Column], out: str = "idx"
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodex.functions import fixed_width_field, split_exact
+from melodex.sources.paths import relative_path
 
 ID_LENGTH = 18
 SIDE_SEPARATOR = "  !=  "
@@ -109,7 +110,8 @@ def entry_ids(lines: DataFrame, layout: LogLayout) -> DataFrame:
 def read_log_lines(spark, paths: str | list[str], root: str | None = None) -> DataFrame:
     """Read text log files as (log_file, line_no, line).
 
-    ``log_file`` is the path relative to ``root`` (or the file name when no root is given);
+    ``log_file`` is the path relative to ``root`` (or its folder and name
+    when no root is given, which is enough to tell the two logs apart);
     ``line_no`` is the 1-based line number within the file. Each file is numbered on its
     own: lines are grouped by file and numbered by their byte offset, so no ordering
     window spans more than one file.
@@ -126,11 +128,8 @@ def read_log_lines(spark, paths: str | list[str], root: str | None = None) -> Da
             F.col("value").alias("line"),
         )
     )
-    rel = (
-        F.regexp_replace(F.col("_path"), "^" + _path_prefix(root), "")
-        if root
-        else F.substring_index(F.col("_path"), "/", -1)
-    )
+    path = F.col("_path")
+    rel = relative_path(path, root) if root else F.regexp_extract(path, "[^/]*/[^/]*$", 0)
     within = Window.partitionBy("_path").orderBy("_block", "_order")
     return raw.select(
         rel.alias("log_file"),
@@ -138,9 +137,3 @@ def read_log_lines(spark, paths: str | list[str], root: str | None = None) -> Da
         "line",
     )
 
-
-def _path_prefix(root: str) -> str:
-    import re
-
-    root = root.rstrip("/")
-    return "(file:)?" + re.escape(root.replace("file:", "")) + "/"

@@ -9,6 +9,7 @@ should repartition before wide work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PLAY_SCHEMA = T.StructType(
@@ -37,18 +38,31 @@ def read_interactions(
 ) -> DataFrame:
     """Headerless (optionally gzip) delimited play triplets under a declared schema.
 
-    An empty count field is read as null. Malformed lines raise instead of being silently
-    dropped, so a count that does not parse is never lost without notice.
+    An empty or unreadable count is read as null and its row is kept;
+    ``count_unreadable_lines`` tells how many lines did not fit the schema.
     """
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", False)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
         .csv(path)
     )
 
 
+def count_unreadable_lines(
+    spark: SparkSession,
+    path: str | list[str],
+    sep: str = "\t",
+    schema: T.StructType = PLAY_SCHEMA,
+) -> int:
+    """How many lines of a delimited file do not fit ``schema``, in one pass."""
+    kept = T.StructType([*schema.fields, T.StructField("_bad", T.StringType())])
+    reader = spark.read.schema(kept).option("sep", sep).option("columnNameOfCorruptRecord", "_bad")
+    lines = reader.csv(path)
+    return lines.agg(F.count_if(F.col("_bad").isNotNull()), *[F.count(f.name) for f in schema]).first()[0]
+
+
 def read_labels(
     spark: SparkSession,
     path: str | list[str],

@@ -9,43 +9,34 @@ delivery, never adds rows. Nothing is deleted or overwritten.
 
 from __future__ import annotations
 
-import re
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodex.operators import cleaning
-from melodex.streaming.batches import write_run
-
-_SAFE = re.compile(r"[^A-Za-z0-9_.-]")
+from melodex.plans.joins import join_small
+from melodex.streaming.batches import read_ledger, write_run
 
 
 def _folder_name(name: str) -> str:
-    return "d_" + _SAFE.sub("_", name)
-
-
-def _ledger(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/_ledger")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    """A folder of its own for every delivery name, whatever characters are in it."""
+    return "d_" + sha256(name.encode()).hexdigest()[:40]
 
 
-def applied_deliveries(spark: SparkSession, table: str) -> set[str]:
-    """Names in the ledger of ``table`` (one short row per applied delivery)."""
-    ledger = _ledger(spark, table)
+def applied_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """The name (``delivery``) of each delivery in the ledger of ``table``."""
+    ledger = read_ledger(spark, f"{table}/_ledger")
     if ledger is None:
-        return set()
-    return {r.delivery for r in ledger.select("delivery").distinct().collect()}
+        return spark.createDataFrame([], "delivery string")
+    return ledger.select("delivery").distinct()
 
 
 def apply_delivery(
     spark: SparkSession, table: str, name: str, plays: DataFrame, blocklist: DataFrame
 ) -> bool:
     """Clean and add one delivery to ``table``; returns False when it was already applied."""
-    if name in applied_deliveries(spark, table):
+    if not applied_deliveries(spark, table).where(F.col("delivery") == name).isEmpty():
         return False
     folder = _folder_name(name)
     run = write_run(cleaning.clean_interactions(plays, blocklist), f"{table}/data", folder)
@@ -58,13 +49,13 @@ def apply_delivery(
 
 def cleaned_table(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned play rows of every applied delivery, one run each."""
-    ledger = _ledger(spark, table)
-    schema = "user_id string, song_id string, play_count int"
+    ledger = read_ledger(spark, f"{table}/_ledger")
     if ledger is None:
-        return spark.createDataFrame([], schema)
-    chosen = ledger.groupBy("batch").agg(F.min("run").alias("run"))
+        return spark.createDataFrame([], "user_id string, song_id string, play_count int")
+    chosen = ledger.groupBy("delivery").agg(F.min(F.struct("run", "batch")).alias("first"))
     data = spark.read.option("basePath", f"{table}/data").parquet(f"{table}/data")
     data = data.withColumn("batch", F.col("batch").cast("string"))
-    return data.join(F.broadcast(chosen), ["batch", "run"], "left_semi").select(
+    runs = chosen.select("first.batch", "first.run")
+    return join_small(data, runs, ["batch", "run"], "left_semi").select(
         "user_id", "song_id", "play_count"
     )

@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from melodex.streaming import incremental, logs, plays
+from melodex.streaming import batches, incremental, logs, plays
 
 PLAY_ROWS = [
     ("u1", "S1", 1), ("u1", "S2", 2), ("u2", "S1", None), ("u2", "S1", None),
@@ -80,4 +80,28 @@ def test_repeated_delivery_adds_nothing(spark):
     assert incremental.apply_delivery(spark, table, "day-2", second, block)
     got = sorted(tuple(r) for r in incremental.cleaned_table(spark, table).collect())
     assert got == sorted(tuple(r) for r in PLAY_ROWS if r[1] != "S2")
-    assert incremental.applied_deliveries(spark, table) == {"day-1", "day-2"}
+    names = incremental.applied_deliveries(spark, table).collect()
+    assert sorted(r.delivery for r in names) == ["day-1", "day-2"]
+
+
+def test_deliveries_with_like_names_are_kept_apart(spark):
+    table = os.path.join(_folder(), "cleaned")
+    names = ["2024/01", "2024_01", "2024 01"]
+    for i, name in enumerate(names):
+        plays_ = spark.createDataFrame([(f"u{i}", "S1", i)], "user_id string, song_id string, play_count int")
+        assert incremental.apply_delivery(spark, table, name, plays_, _block(spark))
+    got = sorted(r.user_id for r in incremental.cleaned_table(spark, table).collect())
+    assert got == ["u0", "u1", "u2"]
+
+
+def test_interrupted_runs_are_not_read(spark):
+    """A run that was never recorded stands beside a whole one, whichever id is smaller."""
+    out = os.path.join(_folder(), "out")
+    whole = spark.range(100)
+    for run in ("r0", "rz"):
+        spark.range(25).write.parquet(f"{out}/batch=3/run={run}")
+    assert batches.read_runs(spark, out).count() == 0
+    batches.write_run(whole, out, 3)
+    assert batches.read_runs(spark, out).count() == 100
+    batches.write_run(whole, out, 3)
+    assert batches.read_runs(spark, out).count() == 100
