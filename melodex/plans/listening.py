@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodex.operators import activity, cleaning
+from melodex.plans.joins import join_small
 from melodex.plans.storage import fresh_dir, write_table
 from melodex.sources import logs
 from melodex.sources.tables import read_table
@@ -369,6 +370,37 @@ SELECT t.song_id, t.n_tracks, coalesce(r.removed_rows, 0) AS removed_rows,
 FROM t LEFT JOIN r USING (song_id)"""
 
 
+def artist_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs played, listeners and plays per artist; songs without a catalogue row share one row.
+
+    A song belongs to every artist that its catalogue rows name, once each. Plays are summed
+    per song and listener first, so a hot song is small before the join.
+    """
+    catalog = read_table(spark, folder, "song_catalog")
+    names = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"))
+    played = cleaned_plays(spark, folder).groupBy("song_id", "user_id")
+    played = played.agg(F.coalesce(F.sum("play_count"), F.lit(0)).alias("plays"))
+    by_artist = join_small(played, catalog.select("song_id", "artist_id").distinct(), "song_id", "left")
+    totals = by_artist.groupBy("artist_id").agg(
+        F.count_distinct("song_id").alias("n_songs"),
+        F.count_distinct("user_id").alias("n_listeners"),
+        F.sum("plays").cast("long").alias("total_plays"),
+    )
+    return totals.join(names, "artist_id", "left").select(
+        "artist_id", "artist_name", "n_songs", "n_listeners", "total_plays"
+    )
+
+
+ARTIST_POPULARITY_SQL = f"""WITH {CLEANED_PLAYS_SQL_CTE},
+a AS (SELECT DISTINCT song_id, artist_id FROM song_catalog),
+n AS (SELECT artist_id, min(artist_name) AS artist_name FROM song_catalog GROUP BY artist_id),
+t AS (SELECT a.artist_id, count(DISTINCT c.song_id) AS n_songs, count(DISTINCT c.user_id) AS n_listeners,
+        coalesce(sum(c.play_count), 0)::BIGINT AS total_plays
+      FROM cleaned c LEFT JOIN a ON a.song_id = c.song_id GROUP BY a.artist_id)
+SELECT t.artist_id, n.artist_name, t.n_songs, t.n_listeners, t.total_plays
+FROM t LEFT JOIN n ON n.artist_id = t.artist_id"""
+
+
 def approx_distinct_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimates of distinct listeners and songs before and after cleaning."""
     from melodex.operators import approx

@@ -237,6 +237,43 @@ def balancer(n: int = genres.BALANCED_ROWS):
     return draw
 
 
+def genre_forest_class_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall and precision of every training genre on the test rows, for a forest fitted on
+    the training rows as they are and for one fitted on equally many rows of every genre."""
+    train, test, index, cols = multiclass_parts(spark, folder)
+    reports = []
+    for name, resampler in (("as_is", None), ("balanced", balancer())):
+        fitted, _ = _fit_multiclass(cols, train, resampler, None)
+        scored = _decode(fitted.transform(test), index)
+        pairs = scored.groupBy(LABEL, "predicted_label").agg(F.count(F.lit(1)).alias("n"))
+        sides = F.array(
+            F.struct(F.col(LABEL).alias("genre"), F.col("n").alias("true"), F.lit(0).cast("long").alias("predicted")),
+            F.struct(F.col("predicted_label").alias("genre"), F.lit(0).cast("long").alias("true"), F.col("n").alias("predicted")),
+        )
+        right = F.when(F.col(LABEL) == F.col("predicted_label"), F.col("n")).otherwise(0)
+        counts = (
+            pairs.select(right.alias("right"), F.inline(sides))
+            .groupBy(F.col("genre").alias(LABEL))
+            .agg(
+                F.sum("true").alias("n_true"),
+                F.sum("predicted").alias("n_predicted"),
+                F.sum(F.when(F.col("true") > 0, F.col("right")).otherwise(0)).alias("n_correct"),
+            )
+        )
+        filled = index.select(LABEL).join(counts, LABEL, "left").na.fill(0)
+        reports.append(filled.select(F.lit(name).alias("training"), "*"))
+    both = reports[0].unionByName(reports[1])
+    return both.select(
+        "training",
+        LABEL,
+        "n_true",
+        "n_predicted",
+        "n_correct",
+        F.try_divide("n_correct", "n_true").alias("recall"),
+        F.coalesce(F.try_divide("n_correct", "n_predicted"), F.lit(0.0)).alias("precision"),
+    )
+
+
 def _multiclass_report(scored: DataFrame) -> dict:
     m = metrics.multiclass_metrics(scored, LABEL, "predicted_label").first()
     f1 = metrics.weighted_f1(scored, LABEL, "predicted_label").first()

@@ -75,3 +75,18 @@ def test_best_f1_threshold(spark):
     t, f1 = clf.best_f1_threshold(df, thresholds=(0.3, 0.5, 0.65))
     # 0.3: tp 3 fp 1 fn 0 -> 6/7; 0.5: tp 2 fp 1 fn 1 -> 4/6; 0.65: tp 2 fp 0 fn 1 -> 4/5
     assert t == 0.3 and abs(f1 - 6 / 7) < 1e-12
+
+
+def test_class_report_of_the_genre_forest(spark, data_root):
+    from melodex.plans import models
+
+    rows = models.genre_forest_class_report(spark, f"{data_root}/sf0.01").collect()
+    by = {name: [r for r in rows if r.training == name] for name in ("as_is", "balanced")}
+    assert {r.genre_label for r in by["as_is"]} == {r.genre_label for r in by["balanced"]}
+    tested = {name: sum(r.n_predicted for r in own) for name, own in by.items()}
+    assert tested["as_is"] == tested["balanced"] > 0
+    assert all(r.n_correct <= min(r.n_true, r.n_predicted) for r in rows)
+    assert all(r.recall == (r.n_correct / r.n_true if r.n_true else None) for r in rows)
+    most = max(by["as_is"], key=lambda r: r.n_true)
+    again = next(r for r in by["balanced"] if r.genre_label == most.genre_label)
+    assert again.n_predicted < most.n_predicted
