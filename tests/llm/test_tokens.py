@@ -1,4 +1,3 @@
-import os
 import zlib
 from collections import defaultdict
 
@@ -84,4 +83,3 @@ def test_packing_odd_rows_in_many_groups(odd, empty):
     pieces = packing.tokenize(odd, ranks, keep_ids=True).cache()
     packed = packing.pack(pieces, group_pieces=2).collect()
     assert len(packed) == pieces.count() and all(len(r.ids) == r.length for r in packed)
-    assert os.path.basename(ranks)
