@@ -143,17 +143,19 @@ def _still_open(members: DataFrame, compared: DataFrame, groups: DataFrame, perc
     least = F.when(F.col("outside"), F.col("least")).otherwise(F.col("least_outside"))
     most = F.when(F.col("outside"), F.col("most")).otherwise(F.col("most_outside"))
     kept = rows.join(limits, "bucket").where((F.col("gain") >= least) & (F.col("need") <= most))
-    return kept.select("bucket", "id", "component", "size", "need", "gain")
+    return kept.select("bucket", "a", "id", "component", "size", "need", "gain")
 
 
 def _other_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in a bucket whose sizes, needs and gains allow a link.
+    """Pairs of different groups whose sizes, needs and gains allow a link.
 
+    Texts that share a bucket share its centre. Near texts share many buckets but few centres,
+    so pairing by centre meets a pair less often.
     Sizes fall into classes so wide that alike texts are in the same or in neighbouring ones.
     """
     level = F.floor(F.log("size") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("size")
-    rows = members.withColumn("level", level.cast("long"))
-    one = rows.select("bucket", "level", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "need", "gain")))
+    rows = members.withColumnRenamed("a", "centre").drop("bucket").distinct().withColumn("level", level.cast("long"))
+    one = rows.select("centre", "level", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "need", "gain")))
     other = rows.withColumn("own", F.col("level")).withColumn("level", F.explode(F.array("own", F.col("own") - 1)))
     fits = (
         (F.col("component_a") != F.col("component"))
@@ -162,7 +164,7 @@ def _other_pairs(members: DataFrame, percent: int) -> DataFrame:
         & (F.col("gain") >= F.col("need_a"))
         & (100 * F.least("size_a", "size") >= percent * F.greatest("size_a", "size"))
     )
-    pairs = one.join(other, ["bucket", "level"]).where(fits)
+    pairs = one.join(other, ["centre", "level"]).where(fits)
     return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
 
 
@@ -179,7 +181,7 @@ def near_groups(signed: DataFrame, texts: DataFrame, percent: int, width: int, l
     wanted = members.select("id").distinct()
     sets = cut_lineage(shingle_sets(join_small(texts, wanted, "id"), width, lower))
     links = None
-    for centres in (_most_central, _smallest):
+    for centres in (_most_central, _smallest, _most_central):
         members = cut_lineage(members.select("bucket", "id").join(centres(members), "bucket"))
         pairs = members.where("a != id").select("a", F.col("id").alias("b")).distinct()
         compared = cut_lineage(compare(pairs, sets, percent))
