@@ -248,3 +248,69 @@ def user_holdout(
         F.lit(bool(chosen.passed)).alias("passed"),
     )
     return out, int(chosen.attempt), bool(chosen.passed)
+
+
+def _warm_users(rows: DataFrame, user_fraction, row_fraction, seed, user, item, count) -> DataFrame:
+    """What each ``attempt`` does with each eligible user: ``test_plays``, and the ``spared`` row if any.
+
+    ``rows`` has a column ``attempt``. A user whose rows would all go to test keeps the one with
+    the greatest test hash, ties by item and count.
+    """
+    eligible, drawn = _warm_draws(seed, user, item, count)
+    plays = F.coalesce(F.col(count), F.lit(0)).cast("long")
+    last = F.struct((-drawn).alias("order"), F.col(item).alias("item"), F.col(count).alias("count"))
+    users = rows.groupBy("attempt", user).agg(
+        F.min(eligible).alias("_eligible"),
+        F.max(drawn).alias("_drawn"),
+        F.coalesce(F.sum(F.when(drawn < row_fraction, plays)), F.lit(0)).alias("_plays"),
+        F.min(last).alias("_last"),
+    )
+    spared = F.when(F.col("_drawn") < row_fraction, F.col("_last"))
+    back = F.coalesce(spared["count"], F.lit(0))
+    return users.where(F.col("_eligible") < user_fraction).select(
+        "attempt", F.col(user).alias("_user"), (F.col("_plays") - back).alias("test_plays"), spared.alias("spared")
+    )
+
+
+def _warm_draws(seed, user, item, count) -> tuple[Column, Column]:
+    """The hashes of a row that make its user eligible and that send it to test."""
+    attempt, row = F.col("attempt").cast("string"), [F.col(c) for c in (user, item, count)]
+    return keyed_uniform(str(seed), attempt, "elig", *row), keyed_uniform(str(seed), attempt, "test", *row)
+
+
+def warm_holdout(
+    interactions: DataFrame,
+    user_fraction: float = 0.3,
+    row_fraction: float = 0.25,
+    band: tuple[float, float] = (0.2, 0.3),
+    attempts: int = 10,
+    seed=10,
+    user: str = "user_id",
+    item: str = "song_id",
+    count: str = "play_count",
+) -> DataFrame:
+    """Distinct rows with ``part``, ``attempt`` and ``passed``; every user keeps a training row.
+
+    A user is eligible when one of their rows draws less than ``user_fraction``, and an eligible
+    user's rows go to test when they draw less than ``row_fraction``. The first attempt whose
+    test share of plays lies strictly inside ``band`` is kept; if none does, the last one is, and
+    ``passed`` is false. Only one sum per attempt reaches the driver.
+    """
+    rows = cut_lineage(interactions.select(user, item, count).distinct())
+    settings = (user_fraction, row_fraction, seed, user, item, count)
+    every = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("attempt"))
+    sums = _warm_users(every, *settings).groupBy("attempt").agg(F.sum("test_plays").alias("n")).collect()
+    total = rows.agg(F.sum(count)).first()[0] or 0
+    passing = [r.attempt for r in sums if total and band[0] < r.n / total < band[1]]
+    chosen = rows.withColumn("attempt", F.lit(min(passing, default=attempts - 1)))
+    users = _warm_users(chosen, *settings).select("_user", "spared", F.lit(True).alias("_eligible"))
+    spared = F.col("spared").isNotNull() & F.struct(item, count).eqNullSafe(F.struct("spared.item", "spared.count"))
+    test = F.col("_eligible") & (_warm_draws(seed, user, item, count)[1] < row_fraction) & ~spared
+    return chosen.join(users, F.col(user).eqNullSafe(F.col("_user")), "left").select(
+        user,
+        item,
+        count,
+        F.when(test, "test").otherwise("train").alias("part"),
+        "attempt",
+        F.lit(bool(passing)).alias("passed"),
+    )

@@ -13,14 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import StorageLevel
-
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from melodex.functions import normalize_key
 from melodex.operators import classification as clf
 from melodex.operators import metrics, sampling
 from melodex.plans import genres
 from melodex.plans.storage import fresh_dir, write_table
+from melodex.sources.tables import read_table
 
 KEY, LABEL = genres.KEY, genres.LABEL
 ROW_KEYS = genres.ROW_KEYS
@@ -230,6 +232,27 @@ def train_genre_forest(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(KEY, LABEL, F.col("predicted_label").alias("prediction"))
 
 
+def predict_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest genre of every track with complete features but no usable genre label.
+
+    The forest learns from all labelled tracks. Repeated rows of a track give one prediction.
+    """
+    labelled = stored_labelled(spark, folder)
+    cols = genres.mfcc_columns(labelled)
+    known = labelled.dropna(subset=cols)
+    index = genres.label_index(known).select(LABEL, F.col("label_index").cast("double").alias("label"))
+    index = write_table(index, fresh_dir(spark, "genre_index"))
+    tracks = read_table(spark, folder, "audio_features").dropna(subset=cols)
+    tracks = tracks.groupBy(normalize_key("track_ref").alias(KEY)).agg(F.min(F.struct(*cols)).alias("features"))
+    unlabelled = tracks.join(labelled.select(KEY), KEY, "left_anti").select(KEY, "features.*")
+    if index.isEmpty():
+        return unlabelled.select(KEY, F.lit("").alias("predicted_genre"), F.lit(0.0).alias("probability")).limit(0)
+    fitted, _ = _fit_multiclass(cols, _keep(known.join(index, LABEL)), None, None)
+    scored = _decode(fitted.transform(unlabelled), index)
+    likeliest = F.array_max(vector_to_array("probability"))
+    return scored.select(KEY, F.col("predicted_label").alias("predicted_genre"), likeliest.alias("probability"))
+
+
 def balancer(n: int = genres.BALANCED_ROWS):
     """Resampler drawing exactly n rows with replacement from every class."""
     def draw(df: DataFrame) -> DataFrame:

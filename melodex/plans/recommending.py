@@ -116,6 +116,44 @@ HOLDOUT_ATTEMPTS_SQL = f"WITH {HOLDOUT_SQL_CTE} SELECT * FROM attempts"
 USER_HOLDOUT_SPLIT_SQL = f"WITH {HOLDOUT_SQL_CTE} SELECT * FROM split"
 
 
+def warm_listener_holdout(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split pruned plays so that every listener keeps a training row; writes both parts.
+
+    A recommender can then score every test listener. A split whose test share of plays is
+    out of band is reported in the log and in ``passed``.
+    """
+    rows = sampling.warm_holdout(holdout_input(spark, folder), seed=HOLDOUT_SEED)
+    path = out or fresh_dir(spark, "warm_listener_holdout")
+    rows.write.partitionBy("part").parquet(path)
+    stored = spark.read.parquet(path).select(*rows.columns)
+    if not stored.where("NOT passed").isEmpty():
+        log.warning("no warm holdout attempt put the test share in band; kept the last one")
+    return stored
+
+
+WARM_LISTENER_HOLDOUT_SQL = f"""WITH {PRUNED_PLAYS_SQL_CTE},
+d AS (SELECT DISTINCT user_id, song_id, play_count FROM pruned),
+keyed AS (
+  SELECT a, d.*, user_id || ':' || song_id || ':' || coalesce(play_count::VARCHAR, '') AS k
+  FROM d, (SELECT unnest(range(10)) AS a)
+),
+drawn AS (SELECT *, {_u("'10:' || a || ':elig:' || k")} AS e, {_u("'10:' || a || ':test:' || k")} AS t FROM keyed),
+placed AS (
+  SELECT *, min(e) OVER w < 0.3 AS eligible,
+    row_number() OVER (PARTITION BY a, user_id ORDER BY t DESC, song_id, play_count) AS place
+  FROM drawn WINDOW w AS (PARTITION BY a, user_id)
+),
+flags AS (SELECT *, eligible AND t < 0.25 AND place > 1 AS test FROM placed),
+shares AS (
+  SELECT a, coalesce(sum(play_count) FILTER (WHERE test), 0) / (SELECT sum(play_count) FROM d) AS share
+  FROM flags GROUP BY a
+),
+kept AS (SELECT min(a) FILTER (WHERE share > 0.2 AND share < 0.3) AS a FROM shares)
+SELECT user_id, song_id, play_count, CASE WHEN test THEN 'test' ELSE 'train' END AS part,
+  flags.a::INTEGER AS attempt, kept.a IS NOT NULL AS passed
+FROM flags, kept WHERE flags.a = coalesce(kept.a, 9)"""
+
+
 def _parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     rows = split_rows(spark, folder)
     return rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test")
@@ -230,6 +268,20 @@ def recommend_top_songs(spark: SparkSession, folder: str, n_users: int = 5, k: i
     return recommendation.recommend_unseen(model, index, users, train, k)
 
 
+def recommend_for_every_listener(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Top k songs of every training listener, with what they played of them and what was held out."""
+    train, test, index, model = _model(spark, folder)
+    top = recommendation.recommend_to_all(model, index, k)
+    plays = F.coalesce("play_count", F.lit(0)).cast("long")
+    history = train.unionByName(test).groupBy("user_id", "song_id").agg(
+        F.sum(F.when(F.col("part") == "train", plays)).alias("training_plays"),
+        F.max(F.col("part") == "test").alias("held_out"),
+    )
+    return top.join(history, ["user_id", "song_id"], "left").select(
+        "user_id", "rank", "song_id", "score", "training_plays", F.coalesce("held_out", F.lit(False)).alias("held_out")
+    )
+
+
 def score_listening_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted preference of every warm held-out pair; cold pairs are counted apart."""
     _, test, index, model = _model(spark, folder)
@@ -247,10 +299,11 @@ def implicit_recommender_evaluation(spark: SparkSession, folder: str, k: int = K
     """Precision@5, NDCG@10 and MAP of ALS and of the popularity baseline on test users.
 
     Both recommend only songs the user has not played in training, and both are scored
-    against the user's held-out songs.
+    against the held-out songs of the same users: those with a training row, since the
+    factor model knows no others.
     """
     train, test, index, model = _model(spark, folder)
-    test_users = test.select("user_id").distinct()
+    test_users = test.select("user_id").distinct().join(train.select("user_id"), "user_id", "left_semi")
     truth = test.select("user_id", "song_id")
     systems = {
         "implicit_als": recommendation.recommend_unseen(model, index, test_users, train, k)
