@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 from melodex.llm import text as tx
 from melodex.llm.suffixes import repeated_windows
-from melodex.plans.joins import DEFAULT_BROADCAST_BYTES
+from melodex.plans.joins import DEFAULT_BROADCAST_BYTES, join_small
 from melodex.plans.storage import cut_lineage
 
 LENGTH = 200
 ANCHOR = 32
 #: Bytes that one suffix array is built over, about. Anchors with more stretches than fit
-#: have their windows compared by hash, which spreads them over all tasks.
+#: have them cut into cells of neighbouring windows, which spread over all tasks.
 BLOCK_BYTES = 1 << 20
 HOT_STRETCHES = 2000
+CELL = 13
 #: A row is known by its key and a hash of its text, so rows may share a key.
 ROW = ["key", "version"]
 RUNS = "array<struct<start:long,end:long>>"
@@ -131,28 +132,84 @@ def _by_suffixes(contents: DataFrame, blocks: int) -> DataFrame:
     return contents.groupBy(block).applyInPandas(run, _SHARED)
 
 
-def _by_windows(contents: DataFrame) -> DataFrame:
-    """The same for anchors with very many stretches: each window is counted by its hash."""
+def _find_cells(data: np.ndarray, anchor: np.uint64) -> tuple[np.ndarray, ...]:
+    """(first, windows, core, hull) of the cells of a stretch, which is ``data``.
+
+    A cell's windows have their anchor at one of ``CELL`` neighbouring places, so all of them
+    hold one string of ``LENGTH - CELL + 1`` bytes, the core. The hull is all that they cover.
+    """
+    at = np.arange(len(data) - ANCHOR + 1)
+    place = np.flatnonzero(tx.span_hashes(data, at, at + ANCHOR) == anchor)[0]
+    cell = (place - np.arange(len(data) - LENGTH + 1)) // CELL
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    after = np.append(first[1:], len(cell))
+    core = place - cell[first] * CELL
+    cores = tx.span_hashes(data, core, core + LENGTH - CELL + 1)
+    return first, after - first, cores, tx.span_hashes(data, first, after + LENGTH - 1)
+
+
+def _cells(contents: DataFrame) -> DataFrame:
+    """The cells of all stretches in ``contents``."""
+    names = ["anchor", "content", "first", "windows", "core", "hull"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors = batch.column("anchor").to_numpy().view(np.uint64)
+            found = [
+                _find_cells(np.frombuffer(own.as_buffer(), np.uint8), anchor)
+                for own, anchor in zip(batch.column("bytes"), anchors)
+            ]
+            if found:
+                first, windows, core, hull = (np.concatenate(c) for c in zip(*found))
+                place = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                stretch = [batch.column(c).take(place) for c in names[:2]]
+                sizes = [pa.array(x.astype(np.int32)) for x in (first, windows)]
+                yield pa.RecordBatch.from_arrays([*stretch, *sizes, tx.longs(core), tx.longs(hull)], names=names)
+
+    return contents.mapInArrow(run, "anchor long, content long, first int, windows int, core long, hull long")
+
+
+def _windows(parts: DataFrame) -> DataFrame:
+    """``hull``, ``at`` and the hash of every window of ``parts`` (``hull``, ``bytes``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, own in enumerate(batch.column("bytes")):
+            found = []
+            for own in batch.column("bytes"):
                 data = np.frombuffer(own.as_buffer(), np.uint8)
                 at = np.arange(len(data) - LENGTH + 1)
-                place = pa.array(np.full(len(at), i))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(c).take(place) for c in ("anchor", "content")),
-                        pa.array(at.astype(np.int32)),
-                        tx.longs(tx.span_hashes(data, at, at + LENGTH)),
-                    ],
-                    names=["anchor", "content", "at", "window"],
-                )
+                found.append((at, tx.span_hashes(data, at, at + LENGTH)))
+            if found:
+                at, hashes = (np.concatenate(c) for c in zip(*found))
+                place = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                columns = [batch.column("hull").take(place), pa.array(at.astype(np.int32)), tx.longs(hashes)]
+                yield pa.RecordBatch.from_arrays(columns, names=["hull", "at", "window"])
 
-    windows = contents.mapInArrow(run, "anchor long, content long, at int, window long")
-    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = windows.join(repeated, "window").groupBy("anchor", "content")
-    return found.agg(F.sort_array(F.collect_list("at")).alias("at"))
+    return parts.select("hull", "bytes").mapInArrow(run, "hull long, at int, window long")
+
+
+def _by_cells(contents: DataFrame) -> DataFrame:
+    """The same for anchors with very many stretches, which are cut into cells first.
+
+    Equal windows lie in cells with equal cores. A cell whose core occurs once has nothing repeated, and
+    one whose hull occurs again is repeated as a whole. Only where cells share a core but not
+    the hull, at the edges of a repeated passage, is every window counted by its hash.
+    """
+    cells = cut_lineage(_cells(contents))
+    example = F.min(F.struct("anchor", "content", "first", "windows")).alias("example")
+    hulls = cut_lineage(cells.groupBy("core", "hull").agg(F.count(F.lit(1)).alias("n"), example))
+    edges = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+    edges = join_small(hulls, edges.where("kinds > 1 AND least = 1").select("core"), "core", "left_semi")
+    size = F.col("windows") + F.lit(LENGTH - 1)
+    parts = edges.select("hull", "example.*").join(contents, ["anchor", "content"])
+    windows = cut_lineage(_windows(parts.select("hull", F.substring("bytes", F.col("first") + 1, size).alias("bytes"))))
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    shared = join_small(windows, repeated, "window", "left_semi").groupBy("hull").agg(F.collect_list("at").alias("at"))
+    whole = F.sequence(F.lit(0), F.col("example.windows") - 1)
+    found = hulls.join(shared, "hull", "left").select("hull", F.when(F.col("n") > 1, whole).otherwise(F.col("at")).alias("at"))
+    judged = join_small(cells, cut_lineage(found.where("at IS NOT NULL")), "hull")
+    at = F.transform("at", lambda x: x + F.col("first"))
+    return judged.groupBy("anchor", "content").agg(F.sort_array(F.flatten(F.collect_list(at))).alias("at"))
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -178,7 +235,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     )
     hot = wanted.where(F.col("kinds") > HOT_STRETCHES)
     if not hot.isEmpty():
-        shared = shared.union(_by_windows(cut_lineage(_contents(texts, hot))))
+        shared = shared.union(_by_cells(cut_lineage(_contents(texts, hot))))
     shared = kinds.select("anchor", "content", "n").join(cut_lineage(shared), ["anchor", "content"], "left")
     at = F.when(F.col("n") == 1, F.coalesce("at", F.array().cast("array<int>")))
     judged = mixed.join(shared.select("anchor", "content", at.alias("at")), ["anchor", "content"])

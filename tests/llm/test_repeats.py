@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import samples
 from melodex.llm import repeats
 from melodex.llm.suffixes import repeated_windows
 
@@ -41,6 +42,17 @@ def test_against_all_windows(documents, texts, monkeypatch, hot):
     assert [tuple(r)[1:] for r in sorted(found)] == list(by_hand(texts))
 
 
+def test_passages_cut_at_many_places(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_STRETCHES", 1)
+    rng = random.Random(8)
+    passage, texts = samples.prose(rng, 90), []
+    for _ in range(80):
+        start, size = rng.randrange(len(passage) // 2), rng.randint(150, 500)
+        texts.append(samples.prose(rng, 25) + passage[start : start + size] + samples.prose(rng, 25))
+    found = repeats.summarise(repeats.remove_repeats(samples.table(spark, texts))).collect()
+    assert [tuple(r)[1:] for r in sorted(found)] == list(by_hand(texts))
+
+
 def test_odd_rows_and_other_columns(odd, empty, documents):
     rows = repeats.remove_repeats(odd).collect()
     assert len(rows) == 5
