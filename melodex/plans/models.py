@@ -31,14 +31,7 @@ FOLDS = 5
 # Independent fits of a comparison run from this many driver threads.
 CELL_WORKERS = 3
 
-# Grids searched by the registered comparison and tuning jobs; the full grids are
-# ``clf.LOGISTIC_GRID``, ``clf.FOREST_GRID`` and ``clf.BOOSTED_GRID``.
-COMPACT_GRIDS = {
-    "logistic": {"regParam": [0.0, 0.1]},
-    "forest": {"maxDepth": [3, 5]},
-    "boosted": {"maxDepth": [2, 5]},
-}
-MULTICLASS_GRID = {"maxDepth": [5, 8]}
+BINARY_GRIDS = {"logistic": clf.LOGISTIC_GRID, "forest": clf.FOREST_GRID, "boosted": clf.BOOSTED_GRID}
 
 
 def stored_labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,15 +106,16 @@ def _binary_report(scored: DataFrame) -> dict:
     return {"recall": m.recall, "precision": m.precision, "accuracy": m.accuracy, "auc": auc.auc}
 
 
-def _fit_binary(kind, cols, train, resampler, grid, folds=FOLDS):
-    model = clf.make_model(kind, MODEL_SEED)
-    pipe = clf.build_pipeline(model, cols, resampler=resampler)
-    if grid is None:
-        return pipe.fit(train), {}
-    cv = clf.cross_validate(
-        pipe, clf.param_grid(model, grid), train, clf.binary_evaluator(), folds
-    )
-    return cv.bestModel, clf.best_params(cv)
+def _search_binary(kind, sampling_name, cols, train, grid, thresholds):
+    """The best candidate by AUC and, of ``thresholds``, its best by F1 on held-out rows.
+
+    AUC does not depend on the threshold, so models are not fitted per threshold.
+    """
+    pipe = clf.build_pipeline(clf.make_model(kind, MODEL_SEED), cols, resampler=RESAMPLERS[sampling_name])
+    fitted = {name: values for name, values in grid.items() if name != "threshold"}
+    found = clf.search_grid(pipe, fitted, train, clf.binary_evaluator(), FOLDS)
+    threshold, _ = clf.best_f1_threshold(clf.decide(found.held_out, ["label"]), thresholds)
+    return found, threshold
 
 
 _REPORT_SCHEMA = (
@@ -131,10 +125,17 @@ _REPORT_SCHEMA = (
 
 
 def _binary_cell(kind, sampling_name, tuned, cols, train, test, grids):
-    fitted, params = _fit_binary(
-        kind, cols, train, RESAMPLERS[sampling_name], grids[kind] if tuned else None
-    )
-    r = _binary_report(clf.score_binary(fitted, test, ["label"]))
+    threshold, params = 0.5, {}
+    if tuned:
+        thresholds = grids[kind].get("threshold", [threshold])
+        found, threshold = _search_binary(kind, sampling_name, cols, train, grids[kind], thresholds)
+        fitted, params = found.model, found.params
+        if "threshold" in grids[kind]:
+            params = {**params, "threshold": threshold}
+    else:
+        model = clf.make_model(kind, MODEL_SEED)
+        fitted = clf.build_pipeline(model, cols, resampler=RESAMPLERS[sampling_name]).fit(train)
+    r = _binary_report(clf.score_binary(fitted, test, ["label"], threshold))
     return (kind, sampling_name, tuned, json.dumps(params, sort_keys=True),
             r["recall"], r["precision"], r["accuracy"], r["auc"])
 
@@ -149,8 +150,9 @@ def binary_genre_model_comparison(
     spark: SparkSession, folder: str, grids: dict | None = None
 ) -> DataFrame:
     """Logistic, forest and boosted models × (as is, oversampled, undersampled) ×
-    (default, tuned by five-fold AUC), all scored on one untouched test set."""
-    grids = grids or COMPACT_GRIDS
+    (default, tuned by five-fold AUC), all scored on one untouched test set. Where a grid
+    lists thresholds, the best by F1 on held-out training rows decides."""
+    grids = grids or BINARY_GRIDS
     train, test, cols = binary_parts(spark, folder)
     cells = [
         partial(_binary_cell, kind, sampling_name, tuned, cols, train, test, grids)
@@ -162,15 +164,9 @@ def binary_genre_model_comparison(
 
 
 def _tuned_cell(kind, sampling_name, cols, train, test, grids):
-    model = clf.make_model(kind, MODEL_SEED)
-    pipe = clf.build_pipeline(model, cols, resampler=RESAMPLERS[sampling_name])
-    cv = clf.cross_validate(pipe, clf.param_grid(model, grids[kind]), train, clf.binary_evaluator(), FOLDS)
-    params = clf.best_params(cv)
-    best_pipe = pipe.copy({model.getParam(k): v for k, v in params.items()})
-    threshold, _ = clf.best_f1_threshold(clf.out_of_fold_scores(best_pipe, train, FOLDS))
-    scored = clf.score_binary(cv.bestModel, test, ["label"], threshold)
-    r = _binary_report(scored)
-    return (kind, sampling_name, True, json.dumps(params, sort_keys=True), threshold,
+    found, threshold = _search_binary(kind, sampling_name, cols, train, grids[kind], clf.THRESHOLDS)
+    r = _binary_report(clf.score_binary(found.model, test, ["label"], threshold))
+    return (kind, sampling_name, True, json.dumps(found.params, sort_keys=True), threshold,
             r["recall"], r["precision"], r["accuracy"], r["auc"])
 
 
@@ -186,7 +182,7 @@ def tune_binary_classifier(
     """Five-fold grid search of each binary model by AUC with resampling inside the
     training folds, a decision threshold chosen by F1 on out-of-fold probabilities, and
     test metrics of the refitted best candidate at that threshold."""
-    grids = grids or COMPACT_GRIDS
+    grids = grids or BINARY_GRIDS
     train, test, cols = binary_parts(spark, folder)
     cells = [
         partial(_tuned_cell, kind, sampling_name, cols, train, test, grids)
@@ -218,10 +214,8 @@ def _fit_multiclass(cols, train, resampler, grid, folds=FOLDS):
     pipe = clf.build_pipeline(model, cols, resampler=resampler)
     if grid is None:
         return pipe.fit(train), {}
-    cv = clf.cross_validate(
-        pipe, clf.param_grid(model, grid), train, clf.multiclass_evaluator(), folds
-    )
-    return cv.bestModel, clf.best_params(cv)
+    found = clf.search_grid(pipe, grid, train, clf.multiclass_evaluator(), folds)
+    return found.model, found.params
 
 
 def train_genre_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +312,7 @@ def _multiclass_cell(sampling_name, resampler, tuned, cols, train, test, index,
 
 def multiclass_genre_model_comparison(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
     """Forest × (as is, 1,000 draws per genre) × (default, tuned by weighted F1)."""
-    grid = grid or MULTICLASS_GRID
+    grid = grid or clf.FOREST_GRID
     train, test, index, cols = multiclass_parts(spark, folder)
     cells = [
         partial(_multiclass_cell, name, resampler, tuned, cols, train, test, index, grid)
@@ -330,7 +324,7 @@ def multiclass_genre_model_comparison(spark: SparkSession, folder: str, grid: di
 
 def tune_genre_classifier(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
     """Five-fold search of the multiclass forest by weighted F1, refit, test report."""
-    grid = grid or MULTICLASS_GRID
+    grid = grid or clf.FOREST_GRID
     train, test, index, cols = multiclass_parts(spark, folder)
     fitted, params = _fit_multiclass(cols, train, None, grid)
     r = _multiclass_report(_decode(fitted.transform(test), index))

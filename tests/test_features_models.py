@@ -90,3 +90,43 @@ def test_class_report_of_the_genre_forest(spark, data_root):
     most = max(by["as_is"], key=lambda r: r.n_true)
     again = next(r for r in by["balanced"] if r.genre_label == most.genre_label)
     assert again.n_predicted < most.n_predicted
+
+
+def test_first_rounds_equal_a_shorter_boosted_model(spark):
+    df = features.feature_pipeline(["f1", "f2", "f3", "f4"], with_pca=False).fit(_planted(spark)).transform(_planted(spark)).cache()
+    longest, short = (clf.make_model("boosted", maxIter=n, maxDepth=3).fit(df) for n in (6, 2))
+    scores = [
+        [r.probability for r in clf.score_binary(m, df, ["key"]).sort("key").collect()]
+        for m in (clf.first_rounds(longest, 2), short, longest)
+    ]
+    assert scores[0] == scores[1] != scores[2]
+
+
+def test_search_keeps_resampled_rows_out_of_validation(spark):
+    df = clf.with_folds(_planted(spark, n=300), ["key"], 3)
+    pipe = clf.build_pipeline(
+        clf.make_model("boosted"), ["f1", "f2", "f3", "f4"], k=3, resampler=lambda d: d.unionByName(d.where("label = 1"))
+    )
+    found = clf.search_grid(pipe, {"maxDepth": [1, 3], "maxIter": [1, 4]}, df, clf.binary_evaluator(), 3)
+    assert found.held_out.count() == 300
+    assert found.model.stages[-1].getNumTrees == found.params["maxIter"]
+    assert found.model.stages[-1].getOrDefault("maxDepth") == found.params["maxDepth"]
+
+
+def test_registered_searches_cover_the_full_grids(spark, monkeypatch):
+    from melodex.plans import models
+
+    searched = []
+
+    def note(pipeline, grid, *_):
+        searched.append(grid)
+        raise InterruptedError
+
+    monkeypatch.setattr(clf, "search_grid", note)
+    monkeypatch.setattr(models, "binary_parts", lambda *_: (None, None, ["f1"]))
+    monkeypatch.setattr(models, "multiclass_parts", lambda *_: (None, None, None, ["f1"]))
+    for job in (models.tune_binary_classifier, models.tune_genre_classifier):
+        with pytest.raises(InterruptedError):
+            job(spark, "")
+    assert clf.FOREST_GRID in searched and clf.BOOSTED_GRID in searched
+    assert {k: v for k, v in clf.LOGISTIC_GRID.items() if k != "threshold"} in searched
