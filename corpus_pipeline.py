@@ -25,10 +25,18 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    found = near_duplicates.near_duplicates(documents)
-    gone = cut_lineage(found.where(~F.col("kept")).select("doc_id").distinct())
-    return join_small(documents, gone, "doc_id", "left_anti")
+    """Keep one row of each group that shares four fifths of its five-word shingles.
+
+    Rows are told apart by a number of their own, since a ``doc_id`` can be missing or
+    repeated. The row with the lowest ``doc_id`` stays.
+    """
+    rows = cut_lineage(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    found = near_duplicates.near_duplicates(rows.select("number", "row.text"), "number")
+    found = cut_lineage(found.join(rows.select("number", "row.doc_id"), "number"))
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = found.groupBy("component_id").agg(lowest.alias("lowest")).select("lowest.number")
+    gone = cut_lineage(found.select("number").join(kept, "number", "left_anti"))
+    return join_small(rows, gone, "number", "left_anti").select("row.*")
 
 
 def pseudonymise(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

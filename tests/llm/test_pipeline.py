@@ -26,3 +26,11 @@ def test_empty_table(spark, tmp_path):
     samples.table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_near_duplicates_go_by_row(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    data = [(5, a), (5, b), (3, b), (7, a), (7, a), (None, c), (None, c), (None, None)]
+    documents = spark.createDataFrame(data, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, a), (3, b), (None, c), (None, None)} and len(kept) == 4
