@@ -18,12 +18,17 @@ EMAIL = rf"{_NAME}++@(?:[\p{{L}}\p{{N}}-]++\.)+\p{{L}}{{2,}}"
 IP = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})"
 SSN = r"\d{3}-\d\d-\d{4}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 CARD = r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})"
-#: One scan finds all kinds; none begins or ends inside a longer word or number.
-PERSONAL = rf"(?<!{_NAME})(?:{EMAIL}|{IP}|{DATE}|{SSN}|{PHONE}|{CARD})(?![\p{{L}}\p{{N}}]|[.-]\d)"
+#: One scan finds all kinds; none begins or ends inside a longer word or number, but a time
+#: can follow a date.
+_ALONE = rf"(?:{EMAIL}|{IP}|{DATE}|{SSN}|{PHONE}|{CARD})(?![\p{{L}}\p{{N}}]|[.-]\d)"
+PERSONAL = rf"(?<!{_NAME})(?:{_ALONE}|{DATE}(?=[Tt]\d\d))"
 #: Days from 1900-01-01 to 2099-12-31 are 17 * 4297.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
+#: Three fifths of all days are after the 12th; so many turns in a row miss them with a chance
+#: of less than one in 10 ** 20.
+DAY_TURNS = 60
 
 
 def permute(left: Column, right: Column, sides: tuple, key: str, kind: str) -> tuple[Column, Column]:
@@ -107,18 +112,45 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    iso = value.substr(5, 1) == "-"
-    parts = F.split(value, "[-./]")
-    year, month, day = F.when(iso, parts[0]).otherwise(parts[2]), parts[1], F.when(iso, parts[2]).otherwise(parts[0])
-    days = F.date_diff(F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    size = DAY_SIDES[1]
-    left, right = permute(F.floor(days / size), days % size, DAY_SIDES, key, "date")
-    new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (left * size + right).cast("int")), "yyyyMMdd")
-    iso_new = F.concat_ws("-", new.substr(1, 4), new.substr(5, 2), new.substr(7, 2))
-    sign = value.substr(3, 1)
-    turned = F.concat(new.substr(7, 2), sign, new.substr(5, 2), sign, new.substr(1, 4))
-    known = (days >= 0) & (days < DAY_SIDES[0] * size)
-    return F.when(known, F.when(iso, iso_new).otherwise(turned))
+    """Dates with slashes or dots begin with the day, or with the month if only that is valid.
+
+    The latter are permuted among the days after the 12th, so that they read the same way.
+    """
+    first, size = F.lit(FIRST_DAY).cast("date"), DAY_SIDES[1]
+
+    def days_to(*date: Column) -> Column:
+        return F.date_diff(F.try_to_date(F.concat_ws("-", *date), "yyyy-MM-dd"), first)
+
+    def day(days: Column) -> Column:
+        return F.date_add(first, days.cast("int"))
+
+    def turn(days: Column) -> Column:
+        left, right = permute(F.floor(days / size), days % size, DAY_SIDES, key, "date")
+        return left * size + right
+
+    def turn_early(days: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(day(days)) > 12, days).otherwise(turn(days))
+
+    def written(new: Column, form: Column) -> Column:
+        usual = F.when(form == "day", F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "MM/dd/yyyy"))
+        marked = F.replace(usual, F.lit("/"), value.substr(3, 1))
+        return F.when(form == "year", F.date_format(new, "yyyy-MM-dd")).otherwise(marked)
+
+    def replaced(read: Column) -> Column:
+        turns = F.when(read["form"] == "month", DAY_TURNS).otherwise(0)
+        new = F.aggregate(F.array_repeat(F.lit(0), turns), turn(read["days"]), turn_early)
+        known = (read["days"] >= 0) & (read["days"] < DAY_SIDES[0] * size)
+        return F.when(known, F.transform(F.array(day(new)), lambda d: written(d, read["form"]))[0])
+
+    orders = {"year": (0, 1, 2), "day": (2, 1, 0), "month": (2, 0, 1)}
+    readings = F.transform(
+        F.array(F.split(value, "[-./]")),
+        lambda parts: F.array(
+            *[F.struct(F.lit(form).alias("form"), days_to(*[parts[i] for i in order]).alias("days")) for form, order in orders.items()]
+        ),
+    )[0]
+    valid = F.filter(readings, lambda r: r["days"].isNotNull() & ((value.substr(5, 1) == "-") == (r["form"] == "year")))
+    return F.get(F.transform(F.slice(valid, 1, 1), replaced), F.lit(0))
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -61,3 +61,22 @@ def test_clean_and_long_texts_stay(spark, texts, odd, empty):
     (new,) = replaced(spark, [long])
     assert new[:-19] == long[:-19] and new[-19:] != CARD and luhn(new[-19:])
     assert pii.pseudonymise(odd, "k").count() == 5 and pii.pseudonymise(empty, "k").count() == 0
+
+
+def test_other_common_forms_are_replaced(spark):
+    texts = ["born 12/25/1990.", "at 1990-12-25T08:00:00Z", "call +1 555 123 4567 now", "or 555 123 4567", "no 13/32/1990 or 25/13/1990"]
+    *new, invalid = replaced(spark, texts)
+    forms = [r"born (\d\d/\d\d/\d{4})\.", r"at (\d{4}-\d\d-\d\d)T08:00:00Z", r"call \+1 (\d{3} \d{3} \d{4}) now", r"or (\d{3} \d{3} \d{4})"]
+    found = [re.fullmatch(form, text)[1] for form, text in zip(forms, new)]
+    assert all(value not in text for value, text in zip(found, texts))
+    month, day, year = map(int, found[0].split("/"))
+    assert date(year, month, day) and day > 12
+    assert found[2] == found[3]
+    assert invalid == "no 13/32/1990 or " + invalid[-10:]
+
+
+def test_month_first_dates_stay_different(spark):
+    days = [f"{m:02}/{d}/{y}" for y in (1990, 2004) for m in range(1, 13) for d in range(13, 29)]
+    new = replaced(spark, days)
+    assert len(set(new)) == len(days)
+    assert all(date(int(v[6:]), int(v[:2]), int(v[3:5])).day > 12 for v in new)
