@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodex.llm import (
+    alignment,
     fingerprints,
+    importance,
     mixing,
     near_duplicates,
     packing,
@@ -16,6 +18,7 @@ from melodex.llm import (
     quality_model,
     quality_rules,
     repeats,
+    simhash,
     token_counts,
     urls,
 )
@@ -91,3 +94,20 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     machine = quality_model.fit(documents, read_table(spark, folder, "labels"))
     scored = quality_model.score(documents, machine)
     return scored.select("doc_id", quality_model.held_out().alias("held_out"), "score", "predicted")
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual that is."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.judge_links(read_table(spark, folder, "documents"), *files)
+
+
+def resample_to_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and rank of every document in a draw of those most like the benchmark texts."""
+    ranked = importance.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits or fewer."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
