@@ -3,7 +3,7 @@
 Each document is measured and tested against fixed rules. Failures are counted per host and
 the failure rate is shrunk towards the rate of all hosts by a beta prior fitted to the hosts
 themselves, so a host with few documents is not condemned for one bad page. Documents of a
-host whose shrunk rate is above ``max_failure_rate`` go, as do those that fail on their own.
+host that fails far more often than others go, as do those that fail on their own.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodex.llm import text as tx
+from melodex.plans.joins import join_small
 from melodex.plans.storage import cut_lineage
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -93,11 +94,42 @@ def fails_rules(min_words: int = 50, max_repeated_percent: int = 50):
     )
 
 
-def host_rates(measured: DataFrame, host: str, max_strength: float = 1000.0) -> DataFrame:
-    """One row per host: documents, failures and the shrunk ``failure_rate``.
+def fit_prior(hosts: DataFrame, max_strength: float = 1000.0, turns: int = 5) -> tuple[float, float]:
+    """The mean failure rate of hosts and how many documents the prior counts for.
 
-    The prior has the mean and spread of the hosts' own rates; hosts that all agree make it
-    as strong as ``max_strength`` documents. Documents without a host are left out.
+    ``hosts`` has ``host_documents`` and ``host_failures``. Rates of small hosts differ by chance;
+    that part, which follows from their sizes, is taken off the spread, and what is left is the
+    likeness ``rho`` of documents of one host. Each turn weighs hosts by what they tell about the
+    mean, so one very large host does not decide it. Hosts that differ no more than by
+    chance give the prior the strength ``max_strength``.
+    """
+    n = F.col("host_documents")
+    rate = F.col("host_failures") / n
+    mean, rho = 0.0, 0.0
+    for _ in range(turns):
+        weighed = hosts.select(n, rate.alias("r"), (n / (1 + rho * (n - 1))).alias("w"))
+        total, first, second, squares, shares, own_shares = weighed.agg(
+            F.sum("w"),
+            F.sum(F.col("w") * F.col("r")),
+            F.sum(F.col("w") * F.col("r") ** 2),
+            F.sum(F.col("w") ** 2),
+            F.sum(F.col("w") / n),
+            F.sum(F.col("w") ** 2 / n),
+        ).first()
+        if not total or not 0 < first < total:
+            return (first or 0.0) / (total or 1.0), max_strength
+        mean = first / total
+        chance = shares - own_shares / total
+        spread = (second - total * mean**2) / (mean * (1 - mean))
+        most = total - squares / total - chance
+        rho = min(max((spread - chance) / most, 0.0), 1.0) if most > 1e-9 else 0.0
+    return mean, min(1 / rho - 1, max_strength) if rho else max_strength
+
+
+def host_rates(measured: DataFrame, host: str) -> tuple[DataFrame, float]:
+    """One row per host: documents, failures and the shrunk ``failure_rate``; and the mean rate of hosts.
+
+    Documents without a host are left out.
     """
     hosts = (
         measured.where(F.col(host).isNotNull())
@@ -107,36 +139,36 @@ def host_rates(measured: DataFrame, host: str, max_strength: float = 1000.0) ->
             F.count_if("base_failed").alias("host_failures"),
         )
     )
-    rate = F.col("host_failures") / F.col("host_documents")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = mean or 0.0
-    strength = mean * (1 - mean) / spread - 1 if spread else max_strength
-    strength = min(max(strength, 1.0), max_strength)
+    hosts = cut_lineage(hosts)
+    mean, strength = fit_prior(hosts)
     shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_documents") + strength)
-    return hosts.withColumn("failure_rate", shrunk)
+    return hosts.withColumn("failure_rate", shrunk), mean
 
 
 def judge(
     documents: DataFrame,
     host: str = "source",
     key: str = "doc_id",
-    max_failure_rate: float = 0.5,
+    times_worse: float = 3.0,
+    failure_limits: tuple[float, float] = (0.2, 0.5),
 ) -> DataFrame:
     """Per document: ``key``, the measures, ``base_failed``, the host's ``failure_rate`` and ``kept``.
 
+    A host is judged against the others: its documents go when its rate is above ``times_worse``
+    times their mean. That limit is held within ``failure_limits``.
+
     Every input row gives one row, repeated and null keys included. A document without a
     host is judged by its own rules alone. The measures are stored once, because both the
     hosts and the verdicts read them; texts are never shuffled.
     """
     rows = documents.select(F.col(key).alias("_key"), F.col(host).alias("_host"), "text")
     measured = cut_lineage(measure(rows).withColumn("base_failed", fails_rules()))
-    rates = host_rates(measured, "_host").select("_host", "failure_rate")
-    return measured.join(rates, "_host", "left").select(
+    rates, mean = host_rates(measured, "_host")
+    limit = min(max(times_worse * mean, failure_limits[0]), failure_limits[1])
+    return join_small(measured, rates.select("_host", "failure_rate"), "_host", "left").select(
         F.col("_key").alias(key),
         *MEASURES,
         "base_failed",
         "failure_rate",
-        (~F.col("base_failed") & (F.coalesce("failure_rate", F.lit(0.0)) <= max_failure_rate)).alias(
-            "kept"
-        ),
+        (~F.col("base_failed") & (F.coalesce("failure_rate", F.lit(0.0)) <= limit)).alias("kept"),
     )

@@ -41,6 +41,32 @@ def test_hosts_share_their_verdict(spark):
     assert rates["good"] < rates["small"] < rates["bad"] and rates[None] is None
 
 
+def test_small_hosts_that_differ_by_chance_get_the_common_rate(spark):
+    random = np.random.default_rng(4)
+    hosts = [(2, int(k)) for k in random.binomial(2, 0.1, 5000)] + [(3000, 300)]
+    frame = spark.createDataFrame(hosts, "host_documents long, host_failures long")
+    mean, strength = quality_rules.fit_prior(frame)
+    assert abs(mean - 0.1) < 0.01 and strength > 30
+    assert (1 + mean * strength) / (2 + strength) < 0.14
+
+
+def test_prior_of_hosts_that_do_differ(spark):
+    random = np.random.default_rng(5)
+    rates = random.beta(2, 8, 4000)
+    sizes = random.integers(1, 40, 4000)
+    hosts = [(int(n), int(random.binomial(n, r))) for n, r in zip(sizes, rates)]
+    mean, strength = quality_rules.fit_prior(spark.createDataFrame(hosts, "host_documents long, host_failures long"))
+    assert abs(mean - 0.2) < 0.015 and 7 < strength < 14
+
+
+def test_a_host_far_worse_than_the_others_goes(spark):
+    good, bad = " ".join(f"w{i}" for i in range(80)), "too short"
+    data = [(f"host {h}", bad if i % 20 == 0 else good) for h in range(10) for i in range(40)]
+    data += [("worse", bad if i % 5 < 2 else good) for i in range(60)]
+    found = quality_rules.judge(spark.createDataFrame(data, "source string, text string").selectExpr("1 AS doc_id", "*"))
+    assert found.where("kept").count() == 380
+
+
 def test_odd_rows(odd, empty):
     assert quality_rules.judge(odd).count() == 5
     assert quality_rules.judge(empty).count() == 0
