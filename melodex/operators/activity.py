@@ -236,11 +236,11 @@ def sparse_ids(interactions: DataFrame, q: float = 0.25) -> DataFrame:
 
 @dataclass
 class PruneResult:
-    """Pruned interactions with the cutoffs used."""
+    """Pruned interactions with the cutoffs used; without interactions there are no cutoffs."""
 
     pruned: DataFrame
-    user_cutoff: float
-    song_cutoff: float
+    user_cutoff: float | None
+    song_cutoff: float | None
 
 
 def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
@@ -269,7 +269,7 @@ def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
         ITEM,
         "left_anti",
     )
-    return PruneResult(pruned, float(cut["user"]), float(cut["song"]))
+    return PruneResult(pruned, cut.get("user"), cut.get("song"))
 
 
 def activity_summary(interactions: DataFrame, q: float = 0.25) -> DataFrame:
