@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from melodex.functions import normalize_key
+from melodex.functions import normalize_key, safe_ratio
 from melodex.operators import classification as clf
 from melodex.operators import metrics, sampling
 from melodex.plans import genres
@@ -45,21 +45,8 @@ def binary_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     """Training and test rows of the stratified split, and the feature columns."""
     rows = genres.with_binary_split(stored_labelled(spark, folder))
     cols = genres.mfcc_columns(rows)
-    train = _keep(clf.with_folds(rows.where(F.col("part") == "train"), ROW_KEYS, FOLDS))
-    return train, _keep(rows.where(F.col("part") == "test")), cols
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Fix the partitioning and row order of a model input, then persist it.
-
-    Tree ensembles draw their bootstrap samples partition by partition in row order, and
-    shuffle output arrives in no fixed order, so a hash partitioning with a fixed count
-    and a sort inside each partition make a seeded fit repeatable. The input is persisted
-    because every fit of a search reads it again.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n, KEY, LABEL).sortWithinPartitions(KEY, LABEL)
-    return ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    train = clf.settle(clf.with_folds(rows.where(F.col("part") == "train"), ROW_KEYS, FOLDS))
+    return train, clf.settle(rows.where(F.col("part") == "test")), cols
 
 
 def oversampler(df: DataFrame) -> DataFrame:
@@ -106,16 +93,16 @@ def _binary_report(scored: DataFrame) -> dict:
     return {"recall": m.recall, "precision": m.precision, "accuracy": m.accuracy, "auc": auc.auc}
 
 
-def _search_binary(kind, sampling_name, cols, train, grid, thresholds):
-    """The best candidate by AUC and, of ``thresholds``, its best by F1 on held-out rows.
-
-    AUC does not depend on the threshold, so models are not fitted per threshold.
-    """
+def _search_binary(kind: str, sampling_name: str, cols: list[str], train: DataFrame, grid: dict) -> clf.Search:
+    """Search a binary model's grid by AUC, which doesn't depend on the decision threshold."""
     pipe = clf.build_pipeline(clf.make_model(kind, MODEL_SEED), cols, resampler=RESAMPLERS[sampling_name])
     fitted = {name: values for name, values in grid.items() if name != "threshold"}
-    found = clf.search_grid(pipe, fitted, train, clf.binary_evaluator(), FOLDS)
-    threshold, _ = clf.best_f1_threshold(clf.decide(found.held_out, ["label"]), thresholds)
-    return found, threshold
+    return clf.search_grid(pipe, fitted, train, clf.binary_evaluator(), FOLDS)
+
+
+def _held_out(found: clf.Search) -> DataFrame:
+    """Out-of-fold rows with ``label`` and the ``score`` of label 1."""
+    return found.held_out.select("label", clf.probability_of_one().alias("score"))
 
 
 _REPORT_SCHEMA = (
@@ -124,23 +111,28 @@ _REPORT_SCHEMA = (
 )
 
 
-def _binary_cell(kind, sampling_name, tuned, cols, train, test, grids):
-    threshold, params = 0.5, {}
-    if tuned:
-        thresholds = grids[kind].get("threshold", [threshold])
-        found, threshold = _search_binary(kind, sampling_name, cols, train, grids[kind], thresholds)
-        fitted, params = found.model, found.params
-        if "threshold" in grids[kind]:
-            params = {**params, "threshold": threshold}
-    else:
-        model = clf.make_model(kind, MODEL_SEED)
-        fitted = clf.build_pipeline(model, cols, resampler=RESAMPLERS[sampling_name]).fit(train)
-    r = _binary_report(clf.score_binary(fitted, test, ["label"], threshold))
-    return (kind, sampling_name, tuned, json.dumps(params, sort_keys=True),
-            r["recall"], r["precision"], r["accuracy"], r["auc"])
-
+def _binary_cells(kind: str, cols: list[str], train: DataFrame, test: DataFrame, grid: dict) -> list[tuple]:
+    """One model on every sampling of the training rows, with default and with tuned settings.
 
-def _run_cells(cells, workers: int = CELL_WORKERS):
+    Settings are searched once, on the rows as they are.
+    """
+    found = _search_binary(kind, "as_is", cols, train, grid)
+    threshold = 0.5
+    if "threshold" in grid:
+        threshold, _ = clf.best_f1_threshold(clf.decide(found.held_out, ["label"]), grid["threshold"])
+    rows = []
+    for sampling_name, resampler in RESAMPLERS.items():
+        for tuned, params, limit in ((False, {}, 0.5), (True, found.params, threshold)):
+            pipe = clf.build_pipeline(clf.make_model(kind, MODEL_SEED, **params), cols, resampler=resampler)
+            r = _binary_report(clf.score_binary(pipe.fit(train), test, ["label"], limit))
+            if tuned and "threshold" in grid:
+                params = {**params, "threshold": limit}
+            settings = json.dumps(params, sort_keys=True)
+            rows.append((kind, sampling_name, tuned, settings, r["recall"], r["precision"], r["accuracy"], r["auc"]))
+    return rows
+
+
+def run_cells(cells, workers: int = CELL_WORKERS):
     """Run independent fits from a few driver threads; Spark runs their jobs side by side."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda cell: cell(), cells))
@@ -154,17 +146,13 @@ def binary_genre_model_comparison(
     lists thresholds, the best by F1 on held-out training rows decides."""
     grids = grids or BINARY_GRIDS
     train, test, cols = binary_parts(spark, folder)
-    cells = [
-        partial(_binary_cell, kind, sampling_name, tuned, cols, train, test, grids)
-        for kind in ("logistic", "forest", "boosted")
-        for sampling_name in RESAMPLERS
-        for tuned in (False, True)
-    ]
-    return spark.createDataFrame(_run_cells(cells), _REPORT_SCHEMA)
+    cells = run_cells([partial(_binary_cells, kind, cols, train, test, grids[kind]) for kind in BINARY_GRIDS])
+    return spark.createDataFrame([row for rows in cells for row in rows], _REPORT_SCHEMA)
 
 
 def _tuned_cell(kind, sampling_name, cols, train, test, grids):
-    found, threshold = _search_binary(kind, sampling_name, cols, train, grids[kind], clf.THRESHOLDS)
+    found = _search_binary(kind, sampling_name, cols, train, grids[kind])
+    threshold = metrics.best_threshold(_held_out(found)).first().threshold
     r = _binary_report(clf.score_binary(found.model, test, ["label"], threshold))
     return (kind, sampling_name, True, json.dumps(found.params, sort_keys=True), threshold,
             r["recall"], r["precision"], r["accuracy"], r["auc"])
@@ -188,7 +176,7 @@ def tune_binary_classifier(
         partial(_tuned_cell, kind, sampling_name, cols, train, test, grids)
         for kind in ("logistic", "forest", "boosted")
     ]
-    return spark.createDataFrame(_run_cells(cells), _TUNED_SCHEMA)
+    return spark.createDataFrame(run_cells(cells), _TUNED_SCHEMA)
 
 
 def multiclass_parts(spark: SparkSession, folder: str):
@@ -200,8 +188,8 @@ def multiclass_parts(spark: SparkSession, folder: str):
     train = split.where(F.col("part") == "train")
     index = genres.label_index(train).select(LABEL, F.col("label_index").cast("double").alias("label"))
     cols = genres.mfcc_columns(split)
-    train = _keep(clf.with_folds(train.join(index, LABEL), ROW_KEYS, FOLDS))
-    return train, _keep(split.where(F.col("part") == "test")), index.persist(StorageLevel.MEMORY_AND_DISK), cols
+    train = clf.settle(clf.with_folds(train.join(index, LABEL), ROW_KEYS, FOLDS))
+    return train, clf.settle(split.where(F.col("part") == "test")), index.persist(StorageLevel.MEMORY_AND_DISK), cols
 
 
 def _decode(scored: DataFrame, index: DataFrame) -> DataFrame:
@@ -209,12 +197,15 @@ def _decode(scored: DataFrame, index: DataFrame) -> DataFrame:
     return scored.join(F.broadcast(names), "prediction")
 
 
-def _fit_multiclass(cols, train, resampler, grid, folds=FOLDS):
-    model = clf.make_model("forest", MODEL_SEED)
-    pipe = clf.build_pipeline(model, cols, resampler=resampler)
+def _search_genres(cols, train, resampler, grid) -> clf.Search:
+    pipe = clf.build_pipeline(clf.make_model("forest", MODEL_SEED), cols, resampler=resampler)
+    return clf.search_grid(pipe, grid, train, clf.multiclass_evaluator(), FOLDS)
+
+
+def _fit_multiclass(cols, train, resampler, grid):
     if grid is None:
-        return pipe.fit(train), {}
-    found = clf.search_grid(pipe, grid, train, clf.multiclass_evaluator(), folds)
+        return clf.build_pipeline(clf.make_model("forest", MODEL_SEED), cols, resampler=resampler).fit(train), {}
+    found = _search_genres(cols, train, resampler, grid)
     return found.model, found.params
 
 
@@ -241,7 +232,7 @@ def predict_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
     unlabelled = tracks.join(labelled.select(KEY), KEY, "left_anti").select(KEY, "features.*")
     if index.isEmpty():
         return unlabelled.select(KEY, F.lit("").alias("predicted_genre"), F.lit(0.0).alias("probability")).limit(0)
-    fitted, _ = _fit_multiclass(cols, _keep(known.join(index, LABEL)), None, None)
+    fitted, _ = _fit_multiclass(cols, clf.settle(known.join(index, LABEL)), None, None)
     scored = _decode(fitted.transform(unlabelled), index)
     likeliest = F.array_max(vector_to_array("probability"))
     return scored.select(KEY, F.col("predicted_label").alias("predicted_genre"), likeliest.alias("probability"))
@@ -319,7 +310,7 @@ def multiclass_genre_model_comparison(spark: SparkSession, folder: str, grid: di
         for name, resampler in (("as_is", None), ("balanced", balancer()))
         for tuned in (False, True)
     ]
-    return spark.createDataFrame(_run_cells(cells), _MULTI_SCHEMA)
+    return spark.createDataFrame(run_cells(cells), _MULTI_SCHEMA)
 
 
 def tune_genre_classifier(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
@@ -333,3 +324,56 @@ def tune_genre_classifier(spark: SparkSession, folder: str, grid: dict | None =
           r["weighted_precision"], r["weighted_recall"], r["weighted_fpr"], r["weighted_f1"])],
         _MULTI_SCHEMA,
     )
+
+
+def _settings(params: dict, grid: dict) -> str:
+    """A candidate's values in the order of its grid, joined by slashes: ``0.1/0/50``."""
+    return "/".join(f"{params[name]:g}" for name in grid if name in params)
+
+
+def classifier_grid_scores(
+    spark: SparkSession, folder: str, grids: dict | None = None, genre_grid: dict | None = None
+) -> DataFrame:
+    """The cross-validated score of every candidate of the four genre classifiers, the best of each marked.
+
+    Binary models are scored by the area under the ROC curve and the forest over all genres by
+    weighted F1, each as a mean over five folds. A decision threshold changes neither, so
+    candidates that differ in it share their score.
+    """
+    grids, genre_grid = grids or BINARY_GRIDS, genre_grid or clf.FOREST_GRID
+    train, _, cols = binary_parts(spark, folder)
+    genre_train, _, _, genre_cols = multiclass_parts(spark, folder)
+    searches = {kind: partial(_search_binary, kind, "as_is", cols, train, grids[kind]) for kind in grids}
+    searches["genre_forest"] = partial(_search_genres, genre_cols, genre_train, None, genre_grid)
+    rows = []
+    for (name, _), found in zip(searches.items(), run_cells(searches.values())):
+        grid = grids.get(name, genre_grid)
+        thresholds = [f"/{t:g}" for t in grid.get("threshold", [])] or [""]
+        order = {_settings(c.params, grid) + t: c for c in found.candidates for t in thresholds}
+        best = next(settings for settings, c in order.items() if c.params == found.params)
+        rows += [(name, settings, c.score, settings == best) for settings, c in order.items()]
+    return spark.createDataFrame(rows, "model string, settings string, score double, chosen boolean")
+
+
+def tuned_threshold_report(spark: SparkSession, folder: str, grids: dict | None = None) -> DataFrame:
+    """The decision threshold with the highest F1 on out-of-fold probabilities of each binary model,
+    with its settings from the grid search, and what the threshold gives."""
+    grids = grids or BINARY_GRIDS
+    train, _, cols = binary_parts(spark, folder)
+    searches = run_cells([partial(_search_binary, kind, "as_is", cols, train, grids[kind]) for kind in grids])
+    reports = [
+        metrics.best_threshold(_held_out(found)).select(F.lit(kind).alias("model"), "*")
+        for kind, found in zip(grids, searches)
+    ]
+    return reduce(DataFrame.unionByName, reports).select(
+        "model",
+        "threshold",
+        "tp",
+        "fp",
+        "fn",
+        "tn",
+        safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
+        "f1",
+        "f1_at_half",
+    )

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from melodex.plans.joins import join_small
 from melodex.plans.storage import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -55,19 +56,30 @@ def global_positions(
     )
 
 
-def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows before this one in the sort order.
+def running_totals(df: DataFrame, order: Sequence[Column], totals: dict[str, str]) -> DataFrame:
+    """Add for each ``{new column: value column}`` the sum over all rows before this one in the sort order.
 
     ``order`` should have few ties; they are summed in an unspecified order.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = placed.groupBy("_part").agg(F.sum(value).alias("_sum"))
-    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part").agg(*[F.sum(value).alias(out) for out, value in totals.items()])
+    offsets = sums.select(
+        "_part", *[F.coalesce(F.sum(out).over(earlier), F.lit(0)).alias(f"_before {out}") for out in totals]
+    )
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))
-    return placed.join(F.broadcast(offsets), "_part").withColumn(out, total).drop("_part", "_offset")
+    added = {
+        out: F.col(f"_before {out}") + F.coalesce(F.sum(value).over(within), F.lit(0)) for out, value in totals.items()
+    }
+    # One row of offsets for each partition.
+    joined = placed.join(F.broadcast(offsets), "_part").withColumns(added)
+    return joined.drop("_part", *[f"_before {out}" for out in totals])
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """``running_totals`` of one column."""
+    return running_totals(df, order, {out: value})
 
 
 def positions_within_groups(
@@ -78,12 +90,12 @@ def positions_within_groups(
 
     One global numbering over (group, order) is taken and each group's first position is
     subtracted, so even a group holding most rows is numbered across many tasks. The
-    table of group starts has one row per group.
+    table of group starts has one row per group and is broadcast only when it is small.
     """
     ordered = global_positions(df, [F.col(group), *order], out="_pos")
     starts = ordered.groupBy(group).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("group_size")
     )
-    return ordered.join(F.broadcast(starts), group).select(
+    return join_small(ordered, starts, group).select(
         *df.columns, (F.col("_pos") - F.col("_start")).alias(out), "group_size"
     )
