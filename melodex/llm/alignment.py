@@ -9,11 +9,11 @@ of ids linked tells which ids stand for each other.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,47 @@ from melodex.plans.storage import cut_lineage
 #: Pairs held by more than one in so many of all (document, pair) rows are broadcast; there can't be more of them.
 COMMON_PAIRS = 500_000
 
-Groups = list[tuple[list[int], list[int]]]
+#: Links of larger groups are counted from the distinct ids of both sides.
+LARGE_GROUP = 4096
+
+
+@dataclass
+class Tokens:
+    """The tokens of several texts in a row; ``texts`` and ``ends`` tell where each text and token ends."""
+
+    ids: np.ndarray
+    texts: np.ndarray
+    ends: np.ndarray
+    data: memoryview
+
+    @classmethod
+    def of(cls, ids: list[np.ndarray], parts: pa.Array) -> Tokens:
+        """Tokens by their ids, one array for each text; ``parts`` has the bytes of every id."""
+        joined = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
+        taken = parts.take(pa.array(joined))
+        _, offsets, data = taken.buffers()
+        ends = np.frombuffer(offsets, np.int64)[1 : len(joined) + 1]
+        return cls(joined, np.cumsum([len(i) for i in ids], dtype=np.int64), ends, memoryview(data or b"").cast("B"))
+
+    def slices(self) -> Iterator[memoryview]:
+        """The bytes of each text."""
+        ends = np.append(0, self.ends)[np.append(0, self.texts)].tolist()
+        return (self.data[a:b] for a, b in pairwise(ends))
+
+
+@dataclass
+class Alignment:
+    """Per text: ``sizes`` (tokens of A and of B, groups, links), its groups as text, and its linked pairs.
+
+    ``a_ids``, ``b_ids`` and ``times`` are ordered by text; ``bounds`` tells where each text's begin and end.
+    """
+
+    sizes: np.ndarray
+    written: list[memoryview]
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    times: np.ndarray
+    bounds: np.ndarray
 
 
 class Aligner:
@@ -40,33 +80,76 @@ class Aligner:
     def __init__(self, ranks: str, pieces: str):
         self.a = byte_tokenizer(ranks)
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
-        self.b_bytes = [
+        self.n_a, self.n_b = self.a.n_vocab, self.b.get_piece_size()
+        a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.n_a)]
+        b_bytes = [
             bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+            for i, piece in enumerate(map(self.b.id_to_piece, range(self.n_b)))
         ]
-
-    def groups(self, texts: list[str]) -> Iterator[Groups]:
-        """The groups of ids of each text; none for a text that is empty or that a tokenizer changes."""
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            a = self.a.encode_ordinary(" " + text)
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if text and b"".join(a_parts) == b"".join(b_parts) == b" " + text.encode():
-                yield cut_groups(a, b, accumulate(map(len, a_parts)), accumulate(map(len, b_parts)))
-            else:
-                yield []
-
-
-def cut_groups(a: list[int], b: list[int], a_ends: Iterator[int], b_ends: Iterator[int]) -> Groups:
-    """Both id lists cut after every byte at which a token of each ends."""
-    a_at, b_at = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-    cuts = [(0, 0), *((a_at[end], b_at[end]) for end in sorted(a_at.keys() & b_at.keys()))]
-    return [(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(cuts)]
-
-
-def written(groups: Groups) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+        self.a_bytes, self.b_bytes = pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary())
+        # Ids as they are written: of A before another and last in a group, then those of B.
+        marked = [f"{i}{mark}" for n, marks in ((self.n_a, ",|"), (self.n_b, ",;")) for mark in marks for i in range(n)]
+        self.marked = pa.array([m.encode() for m in marked], pa.large_binary())
+
+    def align(self, texts: list[str]) -> Alignment:
+        """Align all texts; one that is empty or that a tokenizer changes has no tokens."""
+        a_ids = [np.array(self.a.encode_ordinary(" " + text), np.int64) for text in texts]
+        b_ids = [np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)]
+        a, b = Tokens.of(a_ids, self.a_bytes), Tokens.of(b_ids, self.b_bytes)
+        whole = [bool(t) and x == y == b" " + t.encode() for t, x, y in zip(texts, a.slices(), b.slices())]
+        if not all(whole):
+            a, b = (
+                Tokens.of([i if w else i[:0] for i, w in zip(ids, whole)], parts)
+                for ids, parts in ((a_ids, self.a_bytes), (b_ids, self.b_bytes))
+            )
+        return self._aligned(a, b)
+
+    def _aligned(self, a: Tokens, b: Tokens) -> Alignment:
+        # Both tables lead from a byte to the number of tokens up to it, if one ends there.
+        a_at, b_at = (np.zeros(len(a.data) + 1, dtype=np.int64) for _ in range(2))
+        a_at[a.ends], b_at[b.ends] = np.arange(1, len(a.ids) + 1), np.arange(1, len(b.ids) + 1)
+        common = np.flatnonzero((a_at > 0) & (b_at > 0))
+        a_cuts, b_cuts = a_at[common], b_at[common]
+        n_a, n_b = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        text = np.searchsorted(a.texts, a_cuts - 1, side="right")
+        groups = tx.bounds(text, len(a.texts))
+        links = np.append(0, np.cumsum(n_a * n_b))[groups]
+        sizes = np.stack([np.diff(x, prepend=0) for x in (a.texts, b.texts)] + [np.diff(groups), np.diff(links)])
+        keys, times = self._links(a.ids, b.ids, a_cuts - n_a, b_cuts - n_b, n_a, n_b, text)
+        text, pair = np.divmod(keys, self.n_a * self.n_b)
+        a_ids, b_ids = np.divmod(pair, self.n_b)
+        written = self._written(a, b, a_cuts, b_cuts, n_a, n_b)
+        return Alignment(sizes, written, a_ids, b_ids, times, tx.bounds(text, len(a.texts)))
+
+    def _links(self, a_ids, b_ids, a_first, b_first, n_a, n_b, text) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct (text, id of A, id of B), as one number, and how often the ids are linked."""
+
+        def key(text, a, b):
+            return (text * self.n_a + a) * self.n_b + b
+
+        n = np.where(n_a * n_b <= LARGE_GROUP, n_a * n_b, 0)
+        group = np.repeat(np.arange(len(n)), n)
+        a, b = np.divmod(np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n), n_b[group])
+        found = key(text[group], a_ids[a_first[group] + a], b_ids[b_first[group] + b])
+        keys, times = np.unique(found, return_counts=True)
+        for g in np.flatnonzero(n_a * n_b > LARGE_GROUP):
+            a, a_times = np.unique(a_ids[a_first[g] : a_first[g] + n_a[g]], return_counts=True)
+            b, b_times = np.unique(b_ids[b_first[g] : b_first[g] + n_b[g]], return_counts=True)
+            more = key(text[g], a[:, None], b).ravel(), np.multiply.outer(a_times, b_times).ravel()
+            keys, place = np.unique(np.concatenate([keys, more[0]]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, more[1]])).astype(np.int64)
+        return keys, times
+
+    def _written(self, a: Tokens, b: Tokens, a_cuts, b_cuts, n_a, n_b) -> list[memoryview]:
+        """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+        last_a, last_b = np.zeros(len(a.ids), dtype=np.int64), np.zeros(len(b.ids), dtype=np.int64)
+        last_a[a_cuts - 1], last_b[b_cuts - 1] = self.n_a, self.n_b
+        order = np.zeros(len(a.ids) + len(b.ids), dtype=np.int64)
+        order[np.arange(len(a.ids)) + np.repeat(b_cuts - n_b, n_a)] = a.ids + last_a
+        order[np.arange(len(b.ids)) + np.repeat(a_cuts, n_b)] = 2 * self.n_a + b.ids + last_b
+        texts = np.diff(a.texts + b.texts, prepend=0)
+        found = Tokens.of(np.split(order, np.cumsum(texts)[:-1]) if len(texts) else [], self.marked)
+        return [part[:-1] for part in found.slices()]
 
 
 @cache
@@ -93,28 +176,17 @@ def align_documents(
         for batch in batches:
             for part in tx.slices(batch.column("text")):
                 texts = batch.column("text").slice(part.first, part.size).to_pylist()
-                counts, hashes, texts_of_groups = [], [], []
-                ids, times, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [0]
-                for groups in aligner.groups([t or "" for t in texts]):
-                    links = Counter(x << 32 | y for a, b in groups for x in a for y in b)
-                    ids.append(np.fromiter(links.keys(), np.int64, len(links)))
-                    times.append(np.fromiter(links.values(), np.int32, len(links)))
-                    ends.append(ends[-1] + len(links))
-                    sizes = [(len(a), len(b), 1, len(a) * len(b)) for a, b in groups]
-                    counts.append([sum(c) for c in zip(*sizes)] or [0] * 4)
-                    text = written(groups)
-                    hashes.append(sha256(text.encode()).hexdigest() if groups else "")
-                    texts_of_groups.append(text if keep_groups else None)
-                pairs, offsets = np.concatenate(ids), pa.array(ends, pa.int32())
-                lists = [(pairs >> 32).astype(np.int32), pairs.astype(np.int32), np.concatenate(times)]
+                found = aligner.align([t or "" for t in texts])
+                offsets = pa.array(found.bounds, pa.int32())
+                lists = [x.astype(np.int32) for x in (found.a_ids, found.b_ids, found.times)]
                 columns = [
                     batch.column(0).slice(part.first, part.size),
-                    *(pa.array(c, pa.int64()) for c in zip(*counts)),
-                    pa.array(hashes, pa.string()),
+                    *map(pa.array, found.sizes),
+                    pa.array([sha256(w).hexdigest() if w else "" for w in found.written], pa.string()),
                     *(pa.ListArray.from_arrays(offsets, pa.array(values)) for values in lists),
                 ]
                 if keep_groups:
-                    columns.append(pa.array(texts_of_groups, pa.string()))
+                    columns.append(pa.array([str(w, "ascii") for w in found.written], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     schema = documents.select(F.col(key)).schema

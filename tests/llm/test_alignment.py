@@ -91,3 +91,15 @@ def test_odd_rows_and_kept_groups(odd, empty):
     assert alignment.judge_links(empty, *files).count() == 0
     kept = alignment.align_documents(odd, *files, keep_groups=True).collect()
     assert all((r.groups == "") == (r.n_groups == 0) and r.groups.count("|") == r.n_groups for r in kept)
+
+
+def test_links_of_large_groups(monkeypatch):
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    aligner = alignment.Aligner(*files)
+    texts = ["🙂🙃 多言語のテキスト " * 3, "", "unbelievable words"]
+    want = aligner.align(texts)
+    monkeypatch.setattr(alignment, "LARGE_GROUP", 0)
+    found = aligner.align(texts)
+    for name in ("a_ids", "b_ids", "times", "bounds"):
+        assert (getattr(found, name) == getattr(want, name)).all()
+    assert want.times.sum() == want.sizes[3].sum() > 0
