@@ -8,6 +8,7 @@ whose weights are products of short vectors, so that their sum takes linear time
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -83,10 +84,13 @@ class FactorisationMachine:
 def fit_rows(
     rows: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.02, decay: float = 1e-4
 ) -> FactorisationMachine:
-    """Fit by Adam on the logistic loss, in shuffled batches of 256 with a fixed seed."""
+    """Fit by Adam on the logistic loss, in shuffled batches of 256 with a fixed seed.
+
+    ``rows`` may have half precision; only batches and a few columns are widened at a time.
+    """
     random = np.random.default_rng(11)
     n, width = rows.shape
-    spread = rows.std(0)
+    spread = np.concatenate([part.std(0, dtype=np.float32) for part in np.array_split(rows, 64, axis=1)])
     scale = np.where(spread > 1e-6, 0.3 / np.maximum(spread, 0.01), 0).astype(np.float32)
     weights = [
         np.zeros(1, np.float32),
@@ -133,6 +137,7 @@ def fit(
 
     With more, those with the smallest hash of their key are taken, so reruns agree. Null
     and repeated labels are left out or count once. Without any label every score is 0.5.
+    One task fits the machine on this bounded sample; only the weights reach the driver.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out(key)).groupBy(key)
     chosen = (
@@ -150,20 +155,30 @@ def fit(
                 packed = pa.array([r.tobytes() for r in rows], pa.binary())
                 yield pa.RecordBatch.from_arrays([packed, own.cast(pa.int32())], names=["row", "label"])
 
-    table = sample.mapInArrow(run, "row binary, label int").toArrow().sort_by("row")
-    if not len(table):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = sorted(pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns)))
         width = features(next(tx.slices(pa.array([""])))).shape[1]
-        return fit_rows(np.zeros((0, width), np.float32), np.zeros(0, np.float32))
-    rows = np.frombuffer(b"".join(table["row"].to_pylist()), np.float16).reshape(len(table), -1)
-    return fit_rows(rows.astype(np.float32), table["label"].to_numpy().astype(np.float32))
+        rows = np.frombuffer(b"".join(row for row, _ in pairs), np.float16).reshape(-1, width)
+        known = np.array([label for _, label in pairs], dtype=np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_rows(rows, known))])], names=["machine"])
+
+    rows = sample.mapInArrow(run, "row binary, label int").repartition(1)
+    found = rows.mapInArrow(learn, "machine binary").collect()
+    if found:
+        return pickle.loads(found[0].machine)
+    width = features(next(tx.slices(pa.array([""])))).shape[1]
+    return fit_rows(np.zeros((0, width), np.float32), np.zeros(0, np.float32))
 
 
-def score(documents: DataFrame, machine: FactorisationMachine, threshold: float = 0.3) -> DataFrame:
+def score(
+    documents: DataFrame, machine: FactorisationMachine, threshold: float = 0.3, keep_text: bool = False
+) -> DataFrame:
     """``documents`` with ``score`` (0 to 1, higher is better) and ``predicted`` in place of the text.
 
     Whole texts are scored; an empty or null text gets the score of its statistics. Input
-    columns with these two names give way.
+    columns with these two names give way. ``keep_text`` keeps the text too.
     """
+    dropped = [] if keep_text else ["text"]
     kept = [c for c in documents.columns if c not in ("text", "score", "predicted")]
     shared = documents.sparkSession.sparkContext.broadcast(machine)
 
@@ -172,7 +187,7 @@ def score(documents: DataFrame, machine: FactorisationMachine, threshold: float
             parts = [shared.value.scores(features(p)) for p in tx.slices(batch.column("text"))]
             scores = np.concatenate(parts or [[]]).astype(np.float64)
             own = {"score": pa.array(scores), "predicted": pa.array((scores >= threshold).astype(np.int32))}
-            yield pa.RecordBatch.from_pydict(tx.columns_but(batch, "text") | own)
+            yield pa.RecordBatch.from_pydict(tx.columns_but(batch, *dropped) | own)
 
-    schema = documents.select(*kept).schema.add("score", "double").add("predicted", "integer")
+    schema = documents.select(*kept, *(["text"] if keep_text else [])).schema.add("score", "double").add("predicted", "integer")
     return documents.select(*kept, "text").mapInArrow(run, schema)
