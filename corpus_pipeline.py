@@ -18,10 +18,16 @@ from melodex.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; it learns from the folder's labels."""
+    """Drop documents that the quality classifier rejects; it learns from the folder's labels.
+
+    Every row is judged by its own text, repeated rows and rows without a ``doc_id`` included. A
+    null or empty text has the score of a text without words.
+    """
     machine = quality_model.fit(documents, read_table(spark, folder, "labels"))
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    return quality_model.score(rows, machine).where("predicted = 1").select("row.*")
+    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    rows = documents.select(F.struct(*others).alias("row"), "text")
+    kept = quality_model.score(rows, machine, keep_text=True).where("predicted = 1")
+    return kept.select("row.*", "text").select(*[f"`{c}`" for c in documents.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -46,14 +52,23 @@ def pseudonymise(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Take each source to its target; a document taken twice is there twice."""
-    mixed = mixing.mix(documents)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.select(*documents.columns, copies.alias("_copy")).drop("_copy")
+    """Take each source to its target; a document taken twice is there twice.
+
+    Equal rows are taken together. A null or empty text has no words, so it goes with the
+    documents drawn next to it; documents without a source are a source of their own.
+    """
+    renamed = {c: f"column {i}" for i, c in enumerate(documents.columns) if c not in ("doc_id", "source", "text")}
+    mixed = mixing.mix(documents.withColumnsRenamed(renamed))
+    own = [F.col(f"`{renamed.get(c, c)}`").alias(c) for c in documents.columns]
+    return mixed.select(F.explode(F.array_repeat(F.struct(*own), F.col("copies"))).alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut and pack all documents into sequences of 2048 tokens."""
+    """Cut and pack all documents into sequences of 2048 tokens.
+
+    Every row is packed, repeated rows and rows without a ``doc_id`` too; a null or empty text is
+    the one token that ends a document.
+    """
     return packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
