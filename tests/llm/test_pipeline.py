@@ -5,7 +5,8 @@ import samples
 def test_stages_keep_the_columns_and_do_their_work(spark, texts, tmp_path):
     data = [*texts, texts[5] + " 4111111111111111"]
     labels = [(i, int(i % 5 > 0)) for i in range(0, 40)]
-    samples.table(spark, data).write.parquet(str(tmp_path / "documents.parquet"))
+    # Columns named like those that the stages add keep their values.
+    samples.table(spark, data, **samples.CLASHING).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     documents = spark.read.parquet(str(tmp_path / "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES:
@@ -13,6 +14,7 @@ def test_stages_keep_the_columns_and_do_their_work(spark, texts, tmp_path):
         assert documents.count() > 0, name
         if name != "sequence packing":
             assert documents.dtypes == before.dtypes, name
+            assert {tuple(r) for r in documents.select(*samples.CLASHING).collect()} == {("x",) * len(samples.CLASHING)}
         if name == "near duplicates":
             kept = [r.text for r in documents.collect()]
             assert kept.count(texts[4]) <= 1
@@ -22,6 +24,14 @@ def test_stages_keep_the_columns_and_do_their_work(spark, texts, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == documents.count()
 
 
+def test_the_mix_keeps_columns_named_like_its_own(spark, texts):
+    names = {"size": "x", "source_size": "x", "target": "x", "copies": "x", "column 1": "x"}
+    documents = samples.table(spark, texts, **names)
+    mixed = corpus_pipeline.mix_sources(spark, documents, "")
+    assert mixed.columns == documents.columns
+    assert {tuple(r) for r in mixed.select(*map("`{}`".format, names)).collect()} == {("x",) * 5}
+
+
 def test_empty_table(spark, tmp_path):
     samples.table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
