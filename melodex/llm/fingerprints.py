@@ -77,8 +77,10 @@ def near_documents(documents: DataFrame, key: str = "doc_id", percent: int = 80)
     """``id`` and ``component`` of documents that share ``percent`` of their five-word shingles with another.
 
     Candidates are documents with an equal band of their fingerprints; every link is
-    confirmed on the whole shingle sets. Keys are whole numbers and not null.
+    confirmed on the whole shingle sets. Keys are whole numbers and not null. Texts without
+    words are linked with nothing.
     """
+    documents = documents.where(F.col("text").rlike(tx.WORD_PATTERN))
     width = 4 * BAND_PLACES
     bands = F.transform(
         F.sequence(F.lit(1), F.lit(4 * PERMUTATIONS), F.lit(width)),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from melodex.functions import keyed_uniform
+from melodex.plans.joins import join_small
 from melodex.plans.ordering import positions_within_groups
 from melodex.plans.storage import cut_lineage
 
@@ -166,31 +167,36 @@ def user_holdout_attempts(
     """Score every holdout attempt in one aggregate pass.
 
     Attempt a makes a user eligible when u(seed:a:elig:user) < user_fraction and sends an
-    eligible user's row to test when u(seed:a:test:user:item:count) < row_fraction. Each
-    row is paired with every attempt number (a generator, not a join) and one grouped
-    aggregate with ten groups scores them all; the test hash is only computed for rows
-    of eligible users. One row per attempt: test_rows, test_plays, share of the input's
-    total plays, passed (strictly inside ``band``) and kept (the first passing attempt,
-    else the last).
+    eligible user's row to test when u(seed:a:test:user:item:count) < row_fraction. The
+    attempts that make a user eligible are found once per user, and each row is paired only
+    with those; one grouped aggregate with ten groups scores them all. ``interactions`` is read
+    three times, so it should be stored. One row per attempt: test_rows, test_plays, share of
+    the input's total plays, passed (strictly inside ``band``) and kept (the first passing
+    attempt, else the last).
     """
     from pyspark.sql import Window
 
     plays = F.coalesce(F.col(count), F.lit(0)).cast("long")
-    paired = interactions.select(
-        user, item, count, F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("attempt")
+    # A missing user draws like an empty one.
+    rows = interactions.select(user, item, count, F.coalesce(F.col(user), F.lit("")).alias("_user"))
+    eligible = F.filter(
+        F.sequence(F.lit(0), F.lit(attempts - 1)),
+        lambda a: keyed_uniform(str(seed), a.cast("string"), "elig", F.col("_user")) < F.lit(user_fraction),
     )
-    flag = _holdout_flag(F.col("attempt"), user_fraction, row_fraction, seed, user, item, count)
-    scores = paired.groupBy("attempt").agg(
-        F.count_if(flag).alias("test_rows"),
-        F.coalesce(F.sum(F.when(flag, plays)), F.lit(0)).cast("long").alias("test_plays"),
-        F.sum(plays).alias("_total"),
+    users = rows.select("_user").distinct().select("_user", eligible.alias("_attempts"))
+    users = cut_lineage(users.where(F.size("_attempts") > 0))
+    paired = join_small(rows, users, "_user").select(user, item, count, F.explode("_attempts").alias("attempt"))
+    drawn = keyed_uniform(str(seed), F.col("attempt").cast("string"), "test", F.col(user), F.col(item), F.col(count))
+    total = interactions.agg(F.sum(plays)).first()[0]
+    scores = paired.where(drawn < F.lit(row_fraction)).groupBy("attempt").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sum(plays).alias("test_plays")
     )
     every = interactions.sparkSession.range(attempts).select(F.col("id").cast("int").alias("attempt"))
     rows = every.join(F.broadcast(scores), "attempt", "left").select(
         "attempt",
         F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
         F.coalesce("test_plays", F.lit(0)).cast("long").alias("test_plays"),
-        F.try_divide(F.col("test_plays").cast("double"), F.col("_total")).alias("share"),
+        F.try_divide(F.coalesce("test_plays", F.lit(0)).cast("double"), F.lit(total)).alias("share"),
     )
     lo, hi = band
     passed = F.coalesce((F.col("share") > lo) & (F.col("share") < hi), F.lit(False))

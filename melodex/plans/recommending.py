@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from melodex.operators import activity, ranking, recommendation, sampling
 from melodex.plans.listening import PRUNED_PLAYS_SQL_CTE, cleaned_plays
-from melodex.plans.storage import fresh_dir, write_table
+from melodex.plans.storage import cut_lineage, fresh_dir, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def holdout_input(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows, test plays, share and pass/keep flags of each holdout attempt."""
-    rows = holdout_input(spark, folder).select("user_id", "song_id", "play_count").distinct()
+    rows = cut_lineage(holdout_input(spark, folder).select("user_id", "song_id", "play_count").distinct())
     return sampling.user_holdout_attempts(rows, seed=HOLDOUT_SEED)
 
 
@@ -57,7 +57,8 @@ def user_holdout_split(spark: SparkSession, folder: str, out: str | None = None)
     rows = _split(spark, folder)
     path = out or fresh_dir(spark, "user_holdout_split")
     rows.write.partitionBy("part").parquet(path)
-    stored = spark.read.parquet(path)
+    # Without rows there are no files to take the columns from.
+    stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select("user_id", "song_id", "play_count", "part", "attempt", "passed")
 
 
@@ -125,7 +126,7 @@ def warm_listener_holdout(spark: SparkSession, folder: str, out: str | None = No
     rows = sampling.warm_holdout(holdout_input(spark, folder), seed=HOLDOUT_SEED)
     path = out or fresh_dir(spark, "warm_listener_holdout")
     rows.write.partitionBy("part").parquet(path)
-    stored = spark.read.parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     if not stored.where("NOT passed").isEmpty():
         log.warning("no warm holdout attempt put the test share in band; kept the last one")
     return stored

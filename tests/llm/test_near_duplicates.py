@@ -62,9 +62,18 @@ def test_components_of_paths_and_stars(spark, rng):
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in [*range(100, 150), 160]}
 
 
+def shingles_as_written(text, width=5):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))) if words else None
+
+
 def test_documents_found_by_fingerprint_bands(documents, texts):
     found = {r.id: r.component for r in fingerprints.near_documents(documents).collect()}
-    sets = [shingle_set(t, 5) for t in texts]
-    linked = {i for i, low in enumerate(by_hand([t for t in texts], 5)) if low[1] != i and sets[i]}
-    same_case = {i for i in linked if len(sets[i]) > 20}
-    assert same_case <= found.keys()
+    sets = [shingles_as_written(t) for t in texts]
+    lowest = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = sorted((lowest[a], lowest[b]), reverse=True)
+            lowest = [new if x == old else x for x in lowest]
+    # A text is listed when it has a link; all others are alone.
+    assert [found.get(i, i) for i in range(len(sets))] == lowest

@@ -19,12 +19,18 @@ def test_cleaning_broadcasts_the_blocklist_and_prunes_columns(spark):
 
 
 def test_labelled_distinct_reuses_join_partitioning(spark):
-    df = genres.labelled_table(spark, oracle.sf_dir("sf0.01"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(genres.labelled_table(spark, oracle.sf_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above_join = plan[: plan.index("SortMergeJoin")]
+    assert "HashAggregate" in above_join and "Exchange" not in above_join
 
 
 def test_log_parsing_reads_only_needed_columns(spark):
     df = listening.effective_blocklist(spark, oracle.sf_dir("sf0.01"))
     full = df._jdf.queryExecution().toString()
-    assert "PushedFilters" in full
+    assert "ReadSchema: struct<log_file:string,line:string>" in full
+    assert "PushedFilters: [IsNotNull(log_file)" in full and "StringStartsWith(log_file,accepted/)" in full
