@@ -1,11 +1,13 @@
 """Named jobs over the catalogue tables: feature-family schemas from attribute files,
-their widths and type words, and a preview of the song catalogue."""
+their widths and type words, a preview of the song catalogue, and its repeated recordings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from melodex.operators import recordings
+from melodex.plans.listening import CLEANED_PLAYS_SQL_CTE, cleaned_plays
 from melodex.plans.storage import fresh_dir, write_table
 from melodex.sources import attributes
 from melodex.sources.tables import read_table
@@ -79,3 +81,27 @@ PREVIEW_SONG_CATALOG_SQL = """
 SELECT row_number() OVER (ORDER BY song_id, track_7digitalid)::INTEGER AS rank, song_id,
   track_7digitalid, artist_name, title
 FROM song_catalog ORDER BY song_id, track_7digitalid LIMIT 5"""
+
+
+def merge_duplicate_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs that the catalogue lists under several ids, with the cleaned plays of each id and of the recording."""
+    found = recordings.same_recordings(read_table(spark, folder, "song_catalog"))
+    return recordings.recording_plays(cleaned_plays(spark, folder), found)
+
+
+MERGE_DUPLICATE_SONGS_SQL = rf"""WITH RECURSIVE {CLEANED_PLAYS_SQL_CTE},
+keyed AS (
+  SELECT DISTINCT artist_id, regexp_replace(lower(title), '[^\p{{L}}\p{{Nd}}]+', '', 'g') AS title, song_id
+  FROM song_catalog
+),
+links AS (
+  SELECT DISTINCT a.song_id AS a, b.song_id AS b FROM keyed a JOIN keyed b USING (artist_id, title) WHERE title != ''
+),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+songs AS (
+  SELECT a AS song_id, min(b) AS recording_id, count(*) AS n_songs FROM reached GROUP BY a HAVING count(*) > 1
+),
+totals AS (SELECT song_id, sum(play_count) AS plays FROM cleaned GROUP BY song_id)
+SELECT song_id, recording_id, n_songs, coalesce(plays, 0)::BIGINT AS song_plays,
+  (sum(coalesce(plays, 0)) OVER (PARTITION BY recording_id))::BIGINT AS recording_plays
+FROM songs LEFT JOIN totals USING (song_id)"""
