@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from melodex.plans.joins import join_small
@@ -146,3 +146,51 @@ def describe_families(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         *[F.when(double, F.col(name)).alias(name) for name in ("mean", "stddev", "min", "max")],
         F.when(double, F.coalesce("correlations", blank)).alias("correlations"),
     )
+
+
+def class_relevance(rows: DataFrame, catalog: DataFrame, label: str = "genre_label") -> DataFrame:
+    """How well each double column in ``catalog`` tells the classes of ``label`` apart, by analysis of variance.
+
+    ``rows`` has ``dataset``, ``feature_values`` and ``label``. Per column, over its non-null values: ``n``,
+    ``n_classes``, ``explained`` (the share of the squared deviations that lies between the class means) and
+    ``f_value``. Both are null for a constant column or fewer than two classes, and ``f_value`` also
+    where nothing varies within the classes. A column without values keeps its row with ``n`` 0.
+    """
+    keys = ["dataset", "position"]
+    values = rows.select("dataset", label, F.posexplode("feature_values").alias("place", "value"))
+    classes = (
+        values.where("value IS NOT NULL")
+        .groupBy("dataset", (F.col("place") + 1).alias("position"), label)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("value").alias("mean"),
+            (F.var_pop("value") * F.count(F.lit(1))).alias("within"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )
+    # One row per class and column: their number follows the schemas, not the rows.
+    column = Window.partitionBy(*keys)
+    overall = F.sum(F.col("n") * F.col("mean")).over(column) / F.sum("n").over(column)
+    columns = classes.withColumn("between", F.col("n") * F.pow(F.col("mean") - overall, F.lit(2))).groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("n_classes"),
+        (F.sum("between") / (F.sum("between") + F.sum("within"))).alias("_share"),
+        (F.min("low") < F.max("high")).alias("_varies"),
+    )
+    explained = F.when(F.col("_varies") & (F.col("n_classes") > 1), F.col("_share"))
+    inside = F.col("n") - F.col("n_classes")
+    f_value = F.when(
+        (inside > 0) & (1 - F.col("explained") > 1e-9),
+        F.col("explained") / (F.col("n_classes") - 1) / ((1 - F.col("explained")) / inside),
+    )
+    doubles = catalog.where("spark_type = 'double'").select(*keys, F.col("column_name").alias("feature"))
+    judged = columns.withColumn("explained", explained).withColumn("f_value", f_value)
+    return doubles.join(judged, keys, "left").select(
+        *keys,
+        "feature",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce("n_classes", F.lit(0)).cast("long").alias("n_classes"),
+        "explained",
+        "f_value",
+    )

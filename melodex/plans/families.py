@@ -99,3 +99,11 @@ def feature_family_genre_comparison(spark: SparkSession, folder: str) -> DataFra
     return found.join(counts, "dataset", "left").select(
         "dataset", "n_features", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers], "auc"
     )
+
+
+def genre_feature_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each single feature of every family tells the genres apart, to choose the inputs of classifiers."""
+    labels = cleaning.clean_labels(genres.genre_labels(spark, folder), load_blocklist(spark, folder))
+    labelled = cleaning.attach_labels(family_rows(spark, folder), labels)
+    found = families.class_relevance(labelled, family_catalog(spark, folder), genres.LABEL)
+    return found.withColumnRenamed("n_classes", "n_genres")

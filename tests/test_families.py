@@ -83,3 +83,50 @@ def test_comparison_of_families(spark):
     train, test, cols = models.binary_parts(spark, oracle.sf_dir("sf0.01"))
     assert (mfcc.n_train, mfcc.n_test) == (train.dropna(subset=cols).count(), test.dropna(subset=cols).count())
     assert all(r.auc is None or 0 <= r.auc <= 1 for r in found.values()) and mfcc.auc > 0.5
+
+
+def relevance_by_hand(values, labels):
+    """Share of the squared deviations between class means, and the F value."""
+    groups = [values[labels == g] for g in np.unique(labels)]
+    total = np.square(values - values.mean()).sum()
+    share = sum(len(g) * (g.mean() - values.mean()) ** 2 for g in groups) / total
+    return share, (share / (len(groups) - 1)) / ((1 - share) / (len(values) - len(groups)))
+
+
+def test_relevance_of_made_up_columns(spark):
+    rng = np.random.default_rng(5)
+    labels = np.array(["rock", "jazz", "folk"])[rng.integers(0, 3, 300)]
+    told = (labels == "jazz") * 2.0 + rng.normal(size=300) + 1e6
+    noise = rng.normal(size=300)
+    rows = [
+        ("f", g, [float(a), None if i % 7 == 0 else float(b), 4.0, float(g == "rock"), None])
+        for i, (g, a, b) in enumerate(zip(labels, told, noise))
+    ]
+    rows += [("one", "rock", [1.0]), ("one", "rock", [2.0]), ("pair", "rock", [1.0]), ("pair", "jazz", [2.0]), ("unknown", "rock", [1.0])]
+    catalog = [("f", i + 1, f"c{i}", "double") for i in range(6)] + [("f", 7, "t", "string")]
+    catalog += [(name, 1, "x", "double") for name in ("one", "pair", "none")]
+    frame = spark.createDataFrame(rows, "dataset string, genre_label string, feature_values array<double>").repartition(4)
+    found = families.class_relevance(frame, spark.createDataFrame(catalog, CATALOG)).collect()
+    by = {(r.dataset, r.position): (r.n, r.n_classes, r.explained, r.f_value) for r in found}
+    assert len(by) == len(found) == 9
+    some = np.arange(300) % 7 != 0
+    assert by["f", 1] == (300, 3, *(pytest.approx(v, rel=1e-6) for v in relevance_by_hand(told, labels)))
+    assert by["f", 2] == (some.sum(), 3, *(pytest.approx(v, rel=1e-6) for v in relevance_by_hand(noise[some], labels[some])))
+    assert by["f", 3] == (300, 3, None, None)
+    assert by["f", 4] == (300, 3, pytest.approx(1), None)
+    assert by["f", 5] == by["f", 6] == by["none", 1] == (0, 0, None, None)
+    assert by["one", 1] == (2, 1, None, None) and by["pair", 1] == (2, 2, pytest.approx(1), None)
+
+
+def test_relevance_of_all_features(spark):
+    folder = oracle.sf_dir("sf0.01")
+    rows = jobs.genre_feature_relevance(spark, folder).collect()
+    doubles = jobs.family_catalog(spark, folder).where("spark_type = 'double'").count()
+    assert len({(r.dataset, r.position) for r in rows}) == len(rows) == doubles
+    assert all(0 <= r.explained <= 1 for r in rows if r.explained is not None)
+    labelled = jobs.genres.labelled_table(spark, folder).toPandas()
+    for r in (r for r in rows if r.dataset == jobs.MFCC):
+        kept = labelled[[r.feature, "genre_label"]].dropna()
+        share, f_value = relevance_by_hand(kept[r.feature].to_numpy(), kept.genre_label.to_numpy())
+        assert (r.n, r.n_genres) == (len(kept), kept.genre_label.nunique())
+        assert (r.explained, r.f_value) == pytest.approx((share, f_value), rel=1e-6)
