@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from melodex.operators import cleaning
 from melodex.sources.text import PLAY_SCHEMA
-from melodex.streaming.batches import read_runs, write_run
+from melodex.streaming.batches import write_run
 
 
 def play_stream(
@@ -68,9 +68,9 @@ def start_running_totals(
 ) -> StreamingQuery:
     """Keep total plays and rows per ``key`` over the cleaned stream.
 
-    The aggregate state lives in the checkpointed state store. Each micro-batch writes
-    only the keys it changed (update mode) to its own folder under ``out``; the current
-    totals are the latest row per key (see ``current_totals``).
+    The aggregate state lives in the checkpointed state store, where ``current_totals`` reads
+    it. Each micro-batch also writes the keys it changed (update mode) to its own folder
+    under ``out``, for jobs that follow changes.
     """
     cleaned = cleaning.clean_interactions(plays, blocklist)
     totals = cleaned.groupBy(key).agg(
@@ -86,10 +86,16 @@ def start_running_totals(
     return writer.start()
 
 
-def current_totals(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The latest (total_plays, n_rows) of every key written by ``start_running_totals``."""
-    updates = read_runs(spark, out)
-    latest = updates.groupBy(key).agg(
-        F.max_by(F.struct("total_plays", "n_rows"), "batch_id").alias("_t")
+def current_totals(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
+    """(``key``, total_plays, n_rows) as of the last finished batch of ``start_running_totals``.
+
+    Read from the state store of the stream at ``checkpoint``, which holds one row per key
+    however many batches there have been. The stream must have finished a batch.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    total, rows = (F.col("value").getField(name) for name in ("sum", "count"))
+    return state.select(
+        F.col("key").getField(key).alias(key),
+        F.coalesce(total, F.lit(0)).cast("long").alias("total_plays"),
+        rows.cast("long").alias("n_rows"),
     )
-    return latest.select(key, "_t.total_plays", "_t.n_rows")

@@ -47,8 +47,21 @@ def test_running_totals_match_batch_totals(spark):
         plays.start_running_totals(
             plays.play_stream(spark, source), _block(spark), "song_id", out, ckpt
         ).awaitTermination()
-    got = {r.song_id: (r.total_plays, r.n_rows) for r in plays.current_totals(spark, out, "song_id").collect()}
+        totals = plays.current_totals(spark, ckpt, "song_id")
+    got = {r.song_id: (r.total_plays, r.n_rows) for r in totals.collect()}
     assert got == {"S1": (1, 3), "S3": (7, 1), "S4": (4, 1)}
+    changed = batches.read_runs(spark, out).groupBy("song_id").agg(F.max_by("n_rows", "batch_id").alias("n")).collect()
+    assert {r.song_id: r.n for r in changed} == {"S1": 3, "S3": 1, "S4": 1}
+
+
+def test_totals_of_a_stream_without_rows(spark):
+    base = _folder()
+    source, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    _arrive(spark, [], source)
+    plays.start_running_totals(
+        plays.play_stream(spark, source), _block(spark), "song_id", out, ckpt
+    ).awaitTermination()
+    assert plays.current_totals(spark, ckpt, "song_id").isEmpty()
 
 
 def test_log_ingest_quarantines_malformed(spark):
