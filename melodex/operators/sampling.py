@@ -6,22 +6,25 @@ decision is ``keyed_uniform(seed, purpose, key...)``: the same row always gets t
 number, each use has its own purpose string so decisions are independent, and the result
 can be reproduced outside Spark.
 
-Draws with replacement number the rows of a class with distributed global positions
-(no single-task numbering of the largest class) and join the draws to those numbers.
+Draws with replacement number the rows of a class inside hash buckets (no single-task
+numbering of the largest class) and join the draws to those numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from melodex.functions import keyed_uniform
 from melodex.plans.joins import join_small
-from melodex.plans.ordering import positions_within_groups
 from melodex.plans.storage import cut_lineage
 
+#: Parts that the rows of one class are numbered in.
+CLASS_BUCKETS = 4096
+
 
 def _u(seed, purpose: str, keys: Sequence[str]) -> Column:
     return keyed_uniform(str(seed), purpose, *[F.col(k) for k in keys])
@@ -78,11 +81,23 @@ def undersample(
     return df.where(keep)
 
 
-def _numbered_by_class(df: DataFrame, cls: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``_idx``, the 0-based position of each row within its class, and ``_n``."""
-    return positions_within_groups(df, cls, [F.col(k) for k in keys], out="_idx").withColumnRenamed(
-        "group_size", "_n"
-    )
+def _numbered_by_class(df: DataFrame, cls: str, keys: Sequence[str]) -> tuple[DataFrame, dict]:
+    """``df`` with ``_idx``, the 0-based position of each row within its class, and the size of each class.
+
+    Rows are numbered inside hash buckets of their keys, so that a class of any size spreads
+    over many tasks. One count per class and bucket reaches the driver.
+    """
+    placed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(CLASS_BUCKETS)).cast("int"))
+    counted = placed.where(F.col(cls).isNotNull()).groupBy(cls, "_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()
+    sizes, starts = {}, []
+    for r in sorted(counted, key=lambda r: r["_bucket"]):
+        starts.append((r[cls], r["_bucket"], sizes.get(r[cls], 0)))
+        sizes[r[cls]] = sizes.get(r[cls], 0) + r["_n"]
+    schema = T.StructType([df.schema[cls]]).add("_bucket", "integer").add("_start", "long")
+    starts = df.sparkSession.createDataFrame(starts, schema)
+    local = F.row_number().over(Window.partitionBy(cls, "_bucket").orderBy(*keys))
+    numbered = placed.withColumn("_local", local).join(F.broadcast(starts), [cls, "_bucket"])
+    return numbered.select(*df.columns, (F.col("_start") + F.col("_local") - 1).alias("_idx")), sizes
 
 
 def draw_with_replacement(
@@ -96,17 +111,15 @@ def draw_with_replacement(
     """Exactly n rows per class, each drawn uniformly with replacement from that class.
 
     Draw j of class c picks the row at position floor(u(seed:purpose:c:j) * size(c)) of
-    the class's key order, so the result depends only on the data and the seed. Classes
-    are numbered with distributed global positions. The class sizes (one number per
-    class) come to the driver; each class's draws are generated by ``spark.range``, which
-    spreads them over many tasks however many are asked for, and are joined to the
-    numbered rows on (class, position).
+    the class, in an order made from the keys, so the result depends only on the data and
+    the seed. Each class's draws are generated by ``spark.range``, which spreads them over
+    many tasks however many are asked for, and are joined to the numbered rows on (class,
+    position). Rows without a class are never drawn.
     """
     spark = df.sparkSession
-    numbered = _numbered_by_class(df, cls, keys)
-    sizes = {r[cls]: r["_n"] for r in numbered.select(cls, "_n").distinct().collect()}
+    numbered, sizes = _numbered_by_class(df, cls, keys)
     parts = []
-    for c, size in sizes.items():
+    for c, size in sorted(sizes.items()):
         n = n_per_class if isinstance(n_per_class, int) else int(n_per_class.get(c, 0))
         if n <= 0:
             continue
@@ -122,7 +135,7 @@ def draw_with_replacement(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.join(numbered.drop("_n"), [cls, "_idx"]).drop("_idx")
+    return out.join(numbered, [cls, "_idx"]).drop("_idx")
 
 
 def oversample(
@@ -174,8 +187,6 @@ def user_holdout_attempts(
     the input's total plays, passed (strictly inside ``band``) and kept (the first passing
     attempt, else the last).
     """
-    from pyspark.sql import Window
-
     plays = F.coalesce(F.col(count), F.lit(0)).cast("long")
     # A missing user draws like an empty one.
     rows = interactions.select(user, item, count, F.coalesce(F.col(user), F.lit("")).alias("_user"))

@@ -25,6 +25,18 @@ def test_balance_classes_exact_and_partition_independent(spark):
     assert set(drawn) <= members
 
 
+def test_each_row_of_a_class_has_one_place(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "CLASS_BUCKETS", 8)
+    df = _classes(spark).union(spark.createDataFrame([(None, "d0")], "cls string, key string"))
+    numbered, sizes = sampling._numbered_by_class(df, "cls", ["key"])
+    assert sizes == {"one": 1, "five": 5, "fifty": 50}
+    places = sorted((r.cls, r._idx) for r in numbered.collect())
+    assert places == sorted((cls, i) for cls, n in sizes.items() for i in range(n))
+    drawn = sampling.balance_classes(df, ["key"], "cls", n=5000, seed=4).where("cls = 'five'").groupBy("key").count()
+    assert all(850 < r["count"] < 1150 for r in drawn.collect())
+    assert sampling.balance_classes(df.limit(0), ["key"], "cls").isEmpty()
+
+
 def test_oversample_replaces_minority_with_draws(spark):
     rows = [(f"n{i}", 0) for i in range(30)] + [(f"p{i}", 1) for i in range(4)]
     df = spark.createDataFrame(rows, "key string, label int")
