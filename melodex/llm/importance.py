@@ -31,13 +31,14 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SLICE_BYTES = 1 << 22
 
 
-def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def word_runs(part: tx.Slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(text, bucket) of all single words, then of all runs of two, then of three words.
 
-    Texts are places in ``texts`` and ascend; a null text has no words. A bucket is the
-    CRC-32 of the run, its words joined by one space, modulo ``BUCKETS``.
+    Texts are places in the slice and ascend. A bucket is the CRC-32 of the run, its words
+    joined by one space, modulo ``BUCKETS``.
     """
-    lowered = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+    # Arrow's own ascii_lower misreads texts that don't begin at the start of their buffer.
+    lowered = pa.LargeStringArray.from_buffers(part.size, pa.py_buffer(part.offsets), pa.py_buffer(part.lower().data))
     split = pc.split_pattern_regex(lowered, pattern=BETWEEN_WORDS)
     words, text = pc.list_flatten(split), pc.list_parent_indices(split)
     full = pc.greater(pc.binary_length(words), 0)
@@ -64,7 +65,7 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for part in tx.slices(batch.column("text"), SLICE_BYTES):
-                for _, buckets in word_runs(batch.column("text").slice(part.first, part.size)):
+                for _, buckets in word_runs(part):
                     counts += np.bincount(buckets, minlength=BUCKETS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
@@ -97,7 +98,7 @@ def weigh(documents: DataFrame, gain: np.ndarray, key: str = "doc_id") -> DataFr
         for batch in batches:
             for part in tx.slices(batch.column("text"), SLICE_BYTES):
                 sums = np.zeros((3, part.size), dtype=np.int64)
-                for width, (text, buckets) in enumerate(word_runs(batch.column("text").slice(part.first, part.size))):
+                for width, (text, buckets) in enumerate(word_runs(part)):
                     at = tx.bounds(text, part.size)
                     total = np.concatenate([[0], np.cumsum(gain[buckets])])
                     if not width:

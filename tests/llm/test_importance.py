@@ -49,6 +49,15 @@ def test_against_plain_python(spark, texts):
     assert {r.doc_id for r in drawn.collect()} == {r.doc_id for r in found if r.rank}
 
 
+def test_batches_of_several_slices(spark, rng):
+    data = [samples.prose(rng, 60_000).title() for _ in range(16)]
+    assert sum(len(t.encode()) for t in data) > 1.5 * importance.SLICE_BYTES
+    documents = spark.createDataFrame(samples.rows(data), samples.DOCUMENTS).coalesce(1)
+    target = spark.createDataFrame([(t,) for t in TARGET], "text string")
+    found = sorted(importance.rank(documents, target).collect())
+    assert [(r.n_features, r.weight, r.score, r.rank) for r in found] == by_hand(data, TARGET)
+
+
 def test_draw_prefers_texts_like_the_target(spark, rng):
     alike = ["kel " * 3 + samples.prose(rng, 5) + " ves no" * 10 for _ in range(20)]
     data = [*(samples.prose(rng, 40) for _ in range(180)), *alike]
