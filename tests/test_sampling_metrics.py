@@ -145,3 +145,12 @@ def test_user_without_truth_scores_zero(spark):
     assert r[0] == pytest.approx(0.5) and r.n_users == 2
     aligned = {x.user_id: x for x in ranking.align_rankings(pred, truth).collect()}
     assert aligned["v"].truth == [] and aligned["u"].predicted == ["a"]
+
+
+def test_distinct_interactions_keep_listeners_together(spark):
+    """Each listener's rows come out next to each other, once, with missing values."""
+    rows = [(f"u{n % 40}", f"s{n % 7}", n % 3 or None) for n in range(2000)] + [(None, "s1", 1), (None, "s1", 1)]
+    frame = spark.createDataFrame(rows, "user_id string, song_id string, play_count int").repartition(6)
+    found = [tuple(r) for r in sampling.distinct_interactions(frame).collect()]
+    assert len(found) == len(set(rows)) and set(found) == set(rows)
+    assert len(list(itertools.groupby(found, lambda r: r[0]))) == 41
