@@ -59,17 +59,40 @@ def play_totals(stages: Sequence[tuple[str, DataFrame]], count: str = COUNT) ->
     return out
 
 
-def distinct_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Per named stage: exact distinct users, songs and (user, song) pairs."""
-    out = None
-    for name, df in stages:
-        part = df.agg(
-            F.count_distinct(USER).alias("n_users"),
-            F.count_distinct(ITEM).alias("n_songs"),
-            F.count_distinct(USER, ITEM).alias("n_pairs"),
-        ).select(F.lit(name).alias("stage"), "n_users", "n_songs", "n_pairs")
-        out = part if out is None else out.unionByName(part)
-    return out
+def distinct_counts(interactions: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Exact distinct users, songs and (user, song) pairs of all rows (stage 'raw') and of those
+    whose song is not in ``blocked`` ('cleaned').
+
+    Each user's songs are gathered as they are read, so both stages need one shuffle of the pairs.
+    """
+    marks = blocked.select(ITEM, F.lit(True).alias("_blocked")).distinct()
+    marked = join_small(interactions.select(USER, ITEM), marks, ITEM, "left")
+    kept = F.col("_blocked").isNull()
+    users = (
+        marked.groupBy(USER)
+        .agg(
+            F.max(kept).alias("_kept"),
+            F.size(F.collect_set(F.when(kept, F.col(ITEM)))).alias("_cleaned"),
+            F.size(F.collect_set(F.when(~kept, F.col(ITEM)))).alias("_removed"),
+        )
+        .agg(
+            F.count(USER).alias("raw_users"),
+            F.count(F.when(F.col("_kept"), F.col(USER))).alias("cleaned_users"),
+            F.sum(F.when(F.col(USER).isNotNull(), F.col("_cleaned") + F.col("_removed"))).alias("raw_pairs"),
+            F.sum(F.when(F.col(USER).isNotNull(), F.col("_cleaned"))).alias("cleaned_pairs"),
+        )
+        .na.fill(0)
+    )
+    songs = (
+        marked.groupBy(ITEM)
+        .agg(F.max(kept).alias("_kept"))
+        .agg(F.count(ITEM).alias("raw_songs"), F.count(F.when(F.col("_kept"), F.col(ITEM))).alias("cleaned_songs"))
+    )
+    stages = [
+        F.struct(F.lit(name).alias("stage"), *[F.col(f"{name}_{n}").alias(f"n_{n}") for n in ("users", "songs", "pairs")])
+        for name in ("raw", "cleaned")
+    ]
+    return users.crossJoin(songs).select(F.inline(F.array(*stages)))
 
 
 def kind_totals(interactions: DataFrame) -> DataFrame:
