@@ -18,6 +18,15 @@ def test_every_listener_keeps_a_training_row(spark):
     assert sampling.warm_holdout(plays.limit(0)).count() == 0
 
 
+def test_warm_split_shuffles_no_play_again(spark):
+    # Made-up plays, of which a share within the default band goes to test.
+    rows = [(f"u{i % 50}", f"s{i}", i % 5 + 1) for i in range(2000)]
+    split = sampling.warm_holdout(spark.createDataFrame(rows, "user_id string, song_id string, play_count int"))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert {r[:3] for r in split.collect()} == set(rows) and split.where("passed AND part = 'test'").count()
+
+
 def test_songs_for_every_listener(spark, data_root):
     rows = recommending.recommend_for_every_listener(spark, os.path.join(data_root, "sf0.001")).collect()
     by_user = {}
