@@ -3,6 +3,7 @@
 from melodex.functions.columns import (
     dataset_name,
     fixed_width_field,
+    keyed_below,
     keyed_uniform,
     map_type_word,
     normalize_key,
@@ -14,6 +15,7 @@ from melodex.functions.columns import (
 __all__ = [
     "dataset_name",
     "fixed_width_field",
+    "keyed_below",
     "keyed_uniform",
     "map_type_word",
     "normalize_key",

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from melodex.functions import (
     dataset_name,
+    keyed_below,
     keyed_uniform,
     map_type_word,
     split_exact,
@@ -15,6 +16,14 @@ def test_keyed_uniform_matches_md5_rule(spark):
     assert row.u == 659295267 / 2**32
 
 
+def test_keyed_below_agrees_with_keyed_uniform(spark):
+    rows = spark.range(2000).withColumn("k", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")))
+    exact = int(rows.select(keyed_uniform("s", F.col("k")).alias("u")).first().u * 2**32) / 2**32
+    for limit in (-1.0, 0.0, 1e-12, exact, exact + 2**-33, 0.25, 1 / 3, 1 - 2**-40, 1.0, 2.0):
+        below = keyed_below(limit, "s", F.col("k"))
+        assert rows.where(below != (keyed_uniform("s", F.col("k")) < limit)).isEmpty(), limit
+
+
 def test_keyed_uniform_null_part_is_empty(spark):
     df = spark.createDataFrame([("a", None)], "k string, c int")
     row = df.select(

@@ -1,5 +1,6 @@
 import itertools
 import math
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,22 @@ def test_holdout_attempt_choice(spark):
     assert attempt == kept.attempt and test_rows == kept.test_rows and split.count() == 2000
 
 
+def test_holdout_attempts_read_rows_where_they_are_stored(spark):
+    rows = [(f"u{i % 40}" if i % 9 else None, f"s{i % 300}", i % 4 or None) for i in range(900)] * 2
+    df = spark.createDataFrame(rows, "user_id string, song_id string, play_count int")
+    scores = sampling.user_holdout_attempts(df, seed=10)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # the ten sums with the ten attempts
+
+    def u(*parts):
+        return int(md5(":".join("" if p is None else str(p) for p in parts).encode()).hexdigest()[:8], 16) / 2**32
+
+    for r in scores.collect():
+        test = [n or 0 for user, song, n in rows
+                if u(10, r.attempt, "elig", user) < 0.3 and u(10, r.attempt, "test", user, song, n) < 0.25]
+        assert (r.test_rows, r.test_plays) == (len(test), sum(test))
+
+
 def _pred(spark, tp, tn, fp, fn):
     rows = [(1, 1)] * tp + [(0, 0)] * tn + [(0, 1)] * fp + [(1, 0)] * fn
     return spark.createDataFrame(rows, "label int, prediction int")
