@@ -295,6 +295,29 @@ def prune_sparse(interactions: DataFrame, q: float = 0.25) -> PruneResult:
     return PruneResult(pruned, cut.get("user"), cut.get("song"))
 
 
+def pruned_users(interactions: DataFrame, q: float = 0.25) -> DataFrame:
+    """What ``prune_sparse`` keeps, as one row per user with the distinct (song, count) in ``_rows``.
+
+    The rows are shuffled once, to their users, however many users are sparse: songs are few and
+    are judged first, and a user's total is taken where the rows meet.
+    """
+
+    def cutoff(totals: DataFrame) -> Column:
+        return F.lit(totals.agg(F.percentile(F.col("total_plays").cast("double"), F.lit(float(q)))).first()[0])
+
+    songs = cut_lineage(interactions.groupBy(ITEM).agg(plays_sum().alias("total_plays")))
+    sparse = songs.where(F.col("total_plays") < cutoff(songs)).select(ITEM, F.lit(True).alias("_sparse"))
+    kept = F.when(F.col("_sparse").isNull(), F.struct(ITEM, COUNT))
+    users = cut_lineage(
+        join_small(interactions, sparse, ITEM, "left")
+        .groupBy(USER)
+        .agg(plays_sum().alias("total_plays"), F.collect_set(kept).alias("_rows"))
+    )
+    # As in an anti join with the sparse ids, rows without a user stay.
+    active = F.col(USER).isNull() | (F.col("total_plays") >= cutoff(users))
+    return users.where(active & (F.size("_rows") > 0)).select(USER, "_rows")
+
+
 def activity_summary(interactions: DataFrame, q: float = 0.25) -> DataFrame:
     """One row: users, songs, total plays, the most active user and the q-cutoffs.
 

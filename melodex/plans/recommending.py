@@ -25,14 +25,13 @@ K = 10
 
 
 def holdout_input(spark: SparkSession, folder: str) -> DataFrame:
-    """The pruned plays (the holdout itself reduces them to distinct rows)."""
-    return activity.prune_sparse(cleaned_plays(spark, folder)).pruned
+    """The distinct pruned plays, one row per listener."""
+    return activity.pruned_users(cleaned_plays(spark, folder))
 
 
 def holdout_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows, test plays, share and pass/keep flags of each holdout attempt."""
-    rows = sampling.distinct_interactions(holdout_input(spark, folder))
-    return sampling.user_holdout_attempts(rows, seed=HOLDOUT_SEED)
+    return sampling.user_holdout_attempts(holdout_input(spark, folder), seed=HOLDOUT_SEED)
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:

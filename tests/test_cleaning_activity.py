@@ -87,3 +87,12 @@ def test_global_positions_are_a_bijection(spark, partitions):
     out = global_positions(df, [F.col("x")], partitions=partitions).collect()
     assert sorted(r.pos for r in out) == list(range(1, 1001))
     assert all(r.pos == r.x + 1 for r in out)
+
+
+def test_pruned_users_hold_the_distinct_pruned_rows(spark):
+    rows = [(f"u{i % 23}" if i % 31 else None, f"s{i * i % 37}" if i % 29 else None, i % 6 or None) for i in range(600)]
+    for plays in (_plays(spark, rows), _plays(spark, rows[:1]), _plays(spark, [])):
+        users = activity.pruned_users(plays)
+        found = [tuple(r) for r in users.select("user_id", F.inline("_rows")).collect()]
+        assert len(found) == len(set(found)) and users.count() == len({r[0] for r in found})
+        assert set(found) == {tuple(r) for r in activity.prune_sparse(plays).pruned.collect()}
